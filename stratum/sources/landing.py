@@ -37,6 +37,15 @@ def table_name_of(last_segment: Column) -> Column:
     return name
 
 
+def dump_table_name(segment: str) -> str | None:
+    """Python form of ``table_name_of`` for a single file name (None if no dump file)."""
+    for suffix in DUMP_SUFFIXES:
+        if segment.endswith(suffix):
+            name = segment[: -len(suffix)].replace(".", "_")
+            return CANONICAL_NAMES.get(name, name)
+    return None
+
+
 def discover_landing_tables(listing: DataFrame) -> DataFrame:
     """Which file feeds which table in each batch of a landing listing, with collisions.
 

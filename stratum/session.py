@@ -30,3 +30,39 @@ def join_path(root: str, *parts: str) -> str:
     """Join storage path parts with single slashes, whatever slashes the parts carry."""
     pieces = [root.rstrip("/")] + [p.strip("/") for p in parts if p.strip("/")]
     return "/".join(pieces)
+
+
+class IterationStore:
+    """Iteration state of one job, written as Parquet tables under the checkpoint folder.
+
+    Reading a written table back cuts the lineage like ``checkpoint()`` and, unlike it,
+    gives the optimiser real file sizes, so size estimates do not compound over many
+    iterations.  Only folders this store wrote in this run are ever removed: each state is
+    dropped once the next one is written, and the last one stays with the result.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        import uuid
+
+        self.spark = spark
+        self.base = join_path(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+        self.count = 0
+        self.written: list[str] = []
+
+    def pin(self, df, keep_previous: bool = False):
+        """Write ``df`` and return it read back from storage."""
+        path = join_path(self.base, f"state-{self.count:05d}")
+        self.count += 1
+        df.write.mode("errorifexists").parquet(path)
+        if not keep_previous:
+            self.release_all_but_last()
+        self.written.append(path)
+        return self.spark.read.parquet(path)
+
+    def release_all_but_last(self) -> None:
+        """Remove every state this store wrote except the newest one."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self.written) > 1:
+            p = jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            p.getFileSystem(conf).delete(p, True)

@@ -98,12 +98,11 @@ def row_number_within(
     """
     keys = [F.col(g).asc_nulls_first() for g in group]
     numbered = global_row_number(df, keys + list(order), "_g", partitions)
-    starts = numbered.groupBy(*group).agg(F.min("_g").alias("_start"))
-    joined = numbered.join(starts, [numbered[g].eqNullSafe(starts[g]) for g in group])
-    return joined.select(
-        *[numbered[c] for c in df.columns],
-        (numbered["_g"] - starts["_start"] + 1).cast("int").alias(name),
+    starts = numbered.groupBy(*group).agg(F.min("_g").alias("_start")).select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)], "_start"
     )
+    joined = numbered.join(starts, [F.col(g).eqNullSafe(F.col(f"_k{i}")) for i, g in enumerate(group)])
+    return joined.select(*df.columns, (F.col("_g") - F.col("_start") + 1).cast("int").alias(name))
 
 
 def top_k_per_group(

@@ -381,17 +381,21 @@ def top_actors_rank_delta(
     old = top_actors(people, credits, processed_titles(title_basics), as_of_year)
     new = top_actors(people, credits, processed_titles(title_basics_next), as_of_year)
     o = old.select(
-        "name_id", "primary_name", F.col("ranking").alias("old_ranking"), F.col("movie_count").alias("old_movie_count")
+        F.col("name_id").alias("o_id"),
+        F.col("primary_name").alias("o_name"),
+        F.col("ranking").alias("old_ranking"),
+        F.col("movie_count").alias("old_movie_count"),
     )
     n = new.select(
-        "name_id", "primary_name", F.col("ranking").alias("new_ranking"), F.col("movie_count").alias("new_movie_count")
-    )
-    joined = o.join(
-        n, (o["name_id"] == n["name_id"]) & o["primary_name"].eqNullSafe(n["primary_name"]), "full"
+        F.col("name_id").alias("n_id"),
+        F.col("primary_name").alias("n_name"),
+        F.col("ranking").alias("new_ranking"),
+        F.col("movie_count").alias("new_movie_count"),
     )
+    joined = o.join(n, (F.col("o_id") == F.col("n_id")) & F.col("o_name").eqNullSafe(F.col("n_name")), "full")
     return joined.select(
-        F.coalesce(o["name_id"], n["name_id"]).alias("name_id"),
-        F.when(o["name_id"].isNotNull(), o["primary_name"]).otherwise(n["primary_name"]).alias("primary_name"),
+        F.coalesce("o_id", "n_id").alias("name_id"),
+        F.when(F.col("o_id").isNotNull(), F.col("o_name")).otherwise(F.col("n_name")).alias("primary_name"),
         "old_ranking",
         "new_ranking",
         "old_movie_count",

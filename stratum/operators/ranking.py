@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.session import checkpoint_dir
+from stratum.session import IterationStore
 
 # Row ids from monotonically_increasing_id keep the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -60,18 +60,21 @@ def global_row_number(
     range-partitioned on the full sort key and sorted inside each partition; each row gets
     its position inside its partition, and a table of per-partition counts (one row per
     partition, so its size is bounded by ``partitions``) gives every partition its starting
-    offset.  The tagged rows are checkpointed so that the sampled range boundaries and the
-    positions cannot change between the counting pass and the final pass.  Ties in
+    offset.  The input is written once to the checkpoint folder before the range sampling
+    reads it, and the tagged rows are written there too, so that the sampled range
+    boundaries and the positions cannot change between the counting pass and the final pass.  Ties in
     ``order`` must not exist if the numbering is to be reproducible.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tagged = (
-        df.repartitionByRange(n, *order)
+    store = IterationStore(spark, "row-number")
+    # Range partitioning samples its input in a separate job; pinning the input first keeps
+    # that job from recomputing the whole upstream plan.
+    pinned = store.pin(df)
+    tagged = store.pin(
+        pinned.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -86,20 +86,19 @@ def ranking_order() -> list[Column]:
 
 
 def _recent_title_weights(titles: DataFrame, threshold: int) -> DataFrame:
-    """Per title id: ``q`` = title rows whose parsed start year is at least ``threshold``, and
-    ``genre_weights`` = how often each genre entry occurs across those rows."""
+    """Per title id, over its rows whose parsed start year is at least ``threshold``:
+    ``q`` = how many such rows, ``genre_entries`` = all their genre entries (repeats kept).
+
+    One aggregation keyed by title; a title has few rows, so the entry list stays small.
+    """
     recent = titles.where(parse_int(F.col("start_year")) >= threshold).where(
         F.col("title_id").isNotNull()
     )
-    rows = recent.groupBy("title_id").agg(F.count(F.lit(1)).alias("q"))
-    genres = (
-        recent.select("title_id", F.explode("genres").alias("genre"))
-        .groupBy("title_id", "genre")
-        .agg(F.count(F.lit(1)).alias("g"))
-        .groupBy("title_id")
-        .agg(F.collect_list(F.struct("genre", "g")).alias("genre_weights"))
+    empty = F.array().cast("array<string>")
+    return recent.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("q"),
+        F.flatten(F.collect_list(F.coalesce(F.col("genres"), empty))).alias("genre_entries"),
     )
-    return rows.join(genres, "title_id", "left")
 
 
 def _rank_people(counts: DataFrame, genre_counts: DataFrame) -> DataFrame:
@@ -120,9 +119,9 @@ def _rank_weighted_credits(weighted: DataFrame, titles: DataFrame, threshold: in
         .where(F.col("movie_count") > 0)
     )
     genre_counts = (
-        joined.select("name_id", "w", F.explode("genre_weights").alias("gw"))
-        .groupBy("name_id", F.col("gw.genre").alias("genre"))
-        .agg(F.sum(F.col("w") * F.col("gw.g")).alias("genre_count"))
+        joined.select("name_id", "w", F.explode("genre_entries").alias("genre"))
+        .groupBy("name_id", "genre")
+        .agg(F.sum("w").alias("genre_count"))
     )
     return _rank_people(counts, genre_counts)
 
@@ -137,15 +136,17 @@ def _credit_pairs(credits: DataFrame) -> DataFrame:
 
 
 def _known_for_weights(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """(name_id, primary_name, title_id, w): w = known-for entries times credit rows."""
-    listed = (
-        people.select("name_id", "primary_name", F.explode("title_ids").alias("title_id"))
-        .where(F.col("name_id").isNotNull() & F.col("title_id").isNotNull())
-        .groupBy("name_id", "primary_name", "title_id")
-        .agg(F.count(F.lit(1)).alias("l"))
+    """(name_id, primary_name, title_id, w): one row per known-for entry that has credits,
+    w = the credit rows of that person on that title.
+
+    The credit side is pre-aggregated on (name_id, title_id), which is also the join key, so
+    only the (small) known-for side is shuffled for the join.
+    """
+    listed = people.select("name_id", "primary_name", F.explode("title_ids").alias("title_id")).where(
+        F.col("name_id").isNotNull() & F.col("title_id").isNotNull()
     )
     return listed.join(_credit_pairs(credits), ["name_id", "title_id"]).select(
-        "name_id", "primary_name", "title_id", (F.col("l") * F.col("c")).alias("w")
+        "name_id", "primary_name", "title_id", F.col("c").alias("w")
     )
 
 
@@ -187,9 +188,9 @@ def top_actors_full_filmography(
     joined = _credit_pairs(credits).join(per_title, "title_id")
     per_person = joined.groupBy("name_id").agg(F.sum(F.col("c") * F.col("q")).alias("cq"))
     per_genre = (
-        joined.select("name_id", "c", F.explode("genre_weights").alias("gw"))
-        .groupBy("name_id", F.col("gw.genre").alias("genre"))
-        .agg(F.sum(F.col("c") * F.col("gw.g")).alias("cg"))
+        joined.select("name_id", "c", F.explode("genre_entries").alias("genre"))
+        .groupBy("name_id", "genre")
+        .agg(F.sum("c").alias("cg"))
     )
     names = (
         people.where(F.col("name_id").isNotNull())

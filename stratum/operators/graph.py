@@ -76,15 +76,19 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
     m = m_store.pin(members)
     labels = l_store.pin(m.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_iterations):
-        group_label = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("label"))
-        new = l_store.pin(m.join(group_label, "g").groupBy("n").agg(F.min("label").alias("label")), keep_previous=True)
-        changed = (
-            new.alias("x").join(labels.alias("y"), "n").where(F.col("x.label") != F.col("y.label")).count()
+        labelled = m.join(labels, "n")
+        group_label = labelled.groupBy("g").agg(F.min("label").alias("group_label"))
+        # a node's own label rides along on its membership rows, so the change flag needs no
+        # second join against the previous labels
+        labels = l_store.pin(
+            labelled.join(group_label, "g")
+            .groupBy("n")
+            .agg(F.min("group_label").alias("label"), F.min("label").alias("previous"))
+            .select("n", "label", (F.col("label") < F.col("previous")).alias("changed"))
         )
-        labels = new
-        l_store.release_all_but_last()
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        if labels.where(F.col("changed")).limit(1).count() == 0:
+            return labels.select("n", F.col("label").alias("component"))
+        labels = labels.drop("changed")
     raise RuntimeError(f"components did not settle within {max_iterations} iterations")
 
 

@@ -484,3 +484,17 @@ newcomers_per_year_job = snapshot_job(newcomers_per_year, "principals", "title_b
 person_filmography_job = snapshot_job(person_filmography, "principals")
 favourite_genre_per_person_job = snapshot_job(favourite_genre_per_person, "principals", "title_basics")
 people_without_credits_job = snapshot_job(people_without_credits, "name_basics", "principals")
+
+
+def write_bridge_tables(name_basics: DataFrame, title_basics: DataFrame, root: str) -> dict[str, str]:
+    """Publish the person-to-known-for-title and title-to-genre bridge tables in the
+    curated layer under ``root``; returns table name -> path."""
+    from stratum.sources.tables import layer_path, staged_overwrite
+
+    targets = {
+        "known_for_pairs": layer_path(root, "curated", "known_for_pairs"),
+        "title_genre_bridge": layer_path(root, "curated", "title_genre_bridge"),
+    }
+    staged_overwrite(known_for_pairs(name_basics), targets["known_for_pairs"])
+    staged_overwrite(title_genre_bridge(title_basics), targets["title_genre_bridge"])
+    return targets

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.cleaning import qcol
 from stratum.plans.film import processed_titles
+from stratum.session import IterationStore
 from stratum.sources.snapshot import snapshot_job
 from stratum.sources.tables import write_changed_buckets
 
@@ -108,9 +109,12 @@ def apply_title_upsert(spark: SparkSession, table_path: str, next_dump: DataFram
     inserted, updated or deleted title are rewritten, so a repeated merge rewrites nothing.
     Returns the merge result (rows with their action).
     """
+    store = IterationStore(spark, "title-upsert")
     current = spark.read.parquet(table_path).drop("bucket")
-    merged = merge_snapshot(current, processed_titles(next_dump).distinct(), "title_id")
-    write_changed_buckets(spark, merged, current, table_path, "title_id", buckets)
+    # the merge result must not depend on the files it is about to replace
+    merged = store.pin(merge_snapshot(current, processed_titles(next_dump).distinct(), "title_id"), keep_previous=True)
+    current_keys = store.pin(current.select("title_id").distinct(), keep_previous=True)
+    write_changed_buckets(spark, merged, current_keys, table_path, "title_id", buckets)
     return merged
 
 

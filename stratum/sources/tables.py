@@ -113,7 +113,8 @@ def write_changed_buckets(
     """Rewrite only the buckets of ``path`` that hold an inserted, updated or deleted key.
 
     ``merged`` carries an ``action`` column (``inserted``, ``updated``, ``unchanged``); keys
-    of ``current`` missing from ``merged`` were deleted.  Buckets are replaced with dynamic
+    of ``current`` missing from ``merged`` were deleted.  Neither may be computed lazily from
+    the files at ``path``: they are being replaced.  Buckets are replaced with dynamic
     partition overwrite.  When a changed bucket ends up empty the whole table is replaced
     through ``staged_overwrite`` instead.  Returns the number of buckets rewritten.
     """
@@ -121,6 +122,8 @@ def write_changed_buckets(
     touched = merged.where(F.col("action") != "unchanged").select(bucket_of(key, buckets).alias("bucket"))
     deleted = current.select(key).join(merged.select(key), current[key].eqNullSafe(merged[key]), "left_anti")
     changed = touched.unionByName(deleted.select(bucket_of(key, buckets).alias("bucket"))).distinct()
+    # pin the (at most ``buckets`` rows) bucket list so the write never re-reads the table
+    changed = spark.createDataFrame([(r.bucket,) for r in changed.collect()], "bucket int")
     n_changed = changed.count()
     if n_changed == 0:
         return 0

@@ -121,13 +121,14 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-5,
     max_iterations: int = 200,
 ) -> DataFrame:
     """(n, score): PageRank of a directed edge list (src, dst) over ``nodes`` (column n).
 
     Uniform teleport; nodes without out-edges spread their score over all nodes.  Iterates
-    until the largest relative score change is below ``tolerance``.
+    until the largest relative score change is below ``tolerance``; the distance left to the
+    stationary vector is then about ``tolerance * damping / (1 - damping)`` relative.
     """
     e_store, r_store = _stores(edges, "pagerank", "edges", "ranks")
     e = e_store.pin(edges.select("src", "dst"))

@@ -25,7 +25,7 @@ from stratum.operators.ranking import global_row_number, row_number_within, top_
 from stratum.sources.snapshot import snapshot_job
 
 # Reports are pinned to a reporting year so that reruns give the same rows; callers pass the
-# year they report on (the reference behaviour is "current calendar year minus ten").
+# year they report on (a monthly refresh passes the current calendar year).
 DEFAULT_AS_OF_YEAR = 2024
 LOOKBACK_YEARS = 10
 

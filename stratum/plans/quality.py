@@ -183,7 +183,7 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & ~c.isin(*NULL_TOKENS)
 
 
-def title_row_verdicts(title_basics: DataFrame) -> DataFrame:
+def validate_title_rows(title_basics: DataFrame) -> DataFrame:
     """Each title row with ``valid`` and the first failed check as ``reason``.
 
     Missing cells (null, ``\\N``, ``none``) are valid.  Checks in order: ``bad_id``,
@@ -206,13 +206,13 @@ def title_row_verdicts(title_basics: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_titles(title_basics: DataFrame) -> DataFrame:
-    """Verdict per raw title row: tconst, valid, reason (null when valid)."""
-    return title_row_verdicts(title_basics).select("tconst", "valid", "reason")
+    """Validation result per raw title row: tconst, valid, reason (null when valid)."""
+    return validate_title_rows(title_basics).select("tconst", "valid", "reason")
 
 
 def split_valid_titles(title_basics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with the dump's columns, invalid rows with their ``reason``)."""
-    judged = title_row_verdicts(title_basics)
+    judged = validate_title_rows(title_basics)
     valid = judged.where(F.col("valid")).select(*title_basics.columns)
     invalid = judged.where(~F.col("valid")).select(*title_basics.columns, "reason")
     return valid, invalid

@@ -1,4 +1,4 @@
--- Verdict per raw title row: the first failed validation check, if any.
+-- Validation result per raw title row: the first failed validation check, if any.
 WITH t AS (
   SELECT tconst,
     CASE

@@ -62,3 +62,18 @@ def test_bridge_tables_are_published(spark, scratch_dir):
     paths = catalogue.write_bridge_tables(people, titles, scratch_dir)
     assert_same_bag(rows_of(spark.read.parquet(paths["known_for_pairs"])), rows_of(catalogue.known_for_pairs(people)))
     assert_same_bag(rows_of(spark.read.parquet(paths["title_genre_bridge"])), rows_of(catalogue.title_genre_bridge(titles)))
+
+
+def test_reregistering_shows_new_rows_and_columns(spark, scratch_dir):
+    from stratum.sources.catalog import register_layers
+    from stratum.sources.tables import layer_path, staged_overwrite, write_table
+
+    path = layer_path(scratch_dir, "raw", "title_basics")
+    titles = read_snapshot_table(spark, sf_dir("sf0.001"), "title_basics")
+    write_table(titles.limit(5), path)
+    first = {(r.database, r.table_name): (r.n_columns, r.rows) for r in register_layers(spark, scratch_dir).collect()}
+    assert first[("raw", "title_basics")] == (9, 5)
+    staged_overwrite(titles.withColumn("note", F.lit("x")), path)
+    again = {(r.database, r.table_name): (r.n_columns, r.rows) for r in register_layers(spark, scratch_dir).collect()}
+    assert again[("raw", "title_basics")] == (10, titles.count())
+    assert "note" in spark.table("raw.title_basics").columns

@@ -459,6 +459,27 @@ def people_without_credits(name_basics: DataFrame, principals: DataFrame) -> Dat
     return people.join(credited, "nconst", "left_anti")
 
 
+def people_per_profession_and_decade(principals: DataFrame, title_basics: DataFrame, name_basics: DataFrame) -> DataFrame:
+    """Distinct credited people per listed profession and decade of their credited titles.
+
+    A person counts in a (profession, decade) when some row of theirs lists the profession
+    and they are credited on a title whose year falls in the decade.  Credits are first
+    reduced to distinct (person, decade) pairs, so a prolific person reaches the profession
+    join as one row per decade.
+    """
+    decades = title_years(title_basics).select("tconst", decade_of(F.col("year")).alias("decade"))
+    active = credit_pairs(principals).join(decades, "tconst").select("nconst", "decade").distinct()
+    p = null_sentinels(name_basics.select("nconst", "primaryProfession")).where(F.col("nconst").isNotNull())
+    professions = p.select(
+        "nconst", F.explode(split_list(F.col("primaryProfession"), ",", True)).alias("profession")
+    ).distinct()
+    return (
+        active.join(professions, "nconst")
+        .groupBy("profession", "decade")
+        .agg(F.count(F.lit(1)).alias("people"))
+    )
+
+
 # ---------------------------------------------------------------- jobs over a snapshot folder
 
 genre_pair_counts_job = snapshot_job(genre_pair_counts, "title_basics")
@@ -484,6 +505,9 @@ newcomers_per_year_job = snapshot_job(newcomers_per_year, "principals", "title_b
 person_filmography_job = snapshot_job(person_filmography, "principals")
 favourite_genre_per_person_job = snapshot_job(favourite_genre_per_person, "principals", "title_basics")
 people_without_credits_job = snapshot_job(people_without_credits, "name_basics", "principals")
+people_per_profession_and_decade_job = snapshot_job(
+    people_per_profession_and_decade, "principals", "title_basics", "name_basics"
+)
 
 
 def write_bridge_tables(name_basics: DataFrame, title_basics: DataFrame, root: str) -> dict[str, str]:

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Iterative jobs cut their lineage there.  A job never invents a machine-local folder:
-    when the setting is missing it fails with a clear message.
+    Iterative jobs cut their lineage there.  On a cluster a job never invents a folder:
+    when the setting is missing it fails with a clear message.  Only a local-mode session,
+    where driver and executors are one process on one machine, gets a fresh temporary
+    folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +23,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )

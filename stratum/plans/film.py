@@ -109,21 +109,59 @@ def _rank_people(counts: DataFrame, genre_counts: DataFrame) -> DataFrame:
     return ranked.select(*TOP_ACTORS_COLUMNS)
 
 
+_TOTAL, _GENRE = 0, 1
+
+
+def _entry(kind: int, key: Column, value: Column) -> Column:
+    return F.named_struct(
+        F.lit("kind"), F.lit(kind), F.lit("key"), key.cast("string"), F.lit("value"), value.cast("long")
+    )
+
+
+def _per_person_entries(rows: DataFrame, total_key: Column, total: Column, genre_weight: Column) -> DataFrame:
+    """(name_id, entries): per person, summed totals per ``total_key`` and per genre.
+
+    Every input row emits one total entry and one entry per genre of ``genre_entries``
+    through a single generator, so the joined input is read once; the sums are a grouped
+    aggregate with a map-side phase, and each person's list holds one entry per name and
+    per genre, whatever their number of credits.
+    """
+    genre_entries = F.transform("genre_entries", lambda g: _entry(_GENRE, g, genre_weight))
+    entries = F.concat(F.array(_entry(_TOTAL, total_key, total)), genre_entries)
+    summed = (
+        rows.select("name_id", F.explode(entries).alias("e"))
+        .groupBy("name_id", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
+        .agg(F.sum("e.value").alias("value"))
+    )
+    return summed.groupBy("name_id").agg(
+        F.collect_list(F.struct("kind", "key", "value")).alias("entries")
+    )
+
+
+def _favourite(entries: Column) -> Column:
+    """struct(neg, key) of the genre entry with the highest value, ties to the smallest key."""
+    genres = F.filter(entries, lambda e: e["kind"] == _GENRE)
+    return F.array_min(
+        F.transform(genres, lambda e: F.named_struct(F.lit("neg"), -e["value"], F.lit("key"), e["key"]))
+    )
+
+
 def _rank_weighted_credits(weighted: DataFrame, titles: DataFrame, threshold: int) -> DataFrame:
     """Rank from (name_id, primary_name, title_id, w) where w counts candidate credits."""
-    per_title = _recent_title_weights(titles, threshold)
-    joined = weighted.join(per_title, "title_id")
-    counts = (
-        joined.groupBy("name_id", "primary_name")
-        .agg(F.sum(F.col("w") * F.col("q")).alias("movie_count"))
-        .where(F.col("movie_count") > 0)
+    joined = weighted.join(_recent_title_weights(titles, threshold), "title_id")
+    per_person = _per_person_entries(joined, F.col("primary_name"), F.col("w") * F.col("q"), F.col("w"))
+    names = F.filter("entries", lambda e: e["kind"] == _TOTAL)
+    rows = per_person.select(
+        "name_id", _favourite(F.col("entries")).alias("fav"), F.explode(names).alias("n")
+    ).select(
+        "name_id",
+        F.col("n.key").alias("primary_name"),
+        F.col("n.value").alias("movie_count"),
+        F.col("fav.key").alias("genre"),
+        (-F.col("fav.neg")).alias("genre_count"),
     )
-    genre_counts = (
-        joined.select("name_id", "w", F.explode("genre_entries").alias("genre"))
-        .groupBy("name_id", "genre")
-        .agg(F.sum("w").alias("genre_count"))
-    )
-    return _rank_people(counts, genre_counts)
+    ranked = global_row_number(rows.where(F.col("movie_count") > 0), ranking_order(), "ranking")
+    return ranked.select(*TOP_ACTORS_COLUMNS)
 
 
 def _credit_pairs(credits: DataFrame) -> DataFrame:
@@ -184,27 +222,31 @@ def top_actors_full_filmography(
     that id, so a prolific person is one aggregated row at the join.
     """
     threshold = as_of_year - lookback_years
-    per_title = _recent_title_weights(titles, threshold)
-    joined = _credit_pairs(credits).join(per_title, "title_id")
-    per_person = joined.groupBy("name_id").agg(F.sum(F.col("c") * F.col("q")).alias("cq"))
-    per_genre = (
-        joined.select("name_id", "c", F.explode("genre_entries").alias("genre"))
-        .groupBy("name_id", "genre")
-        .agg(F.sum("c").alias("cg"))
+    joined = _credit_pairs(credits).join(_recent_title_weights(titles, threshold), "title_id")
+    total = F.aggregate(
+        F.filter("entries", lambda e: e["kind"] == _TOTAL), F.lit(0).cast("long"), lambda acc, e: acc + e["value"]
+    )
+    per_person = _per_person_entries(joined, F.lit(""), F.col("c") * F.col("q"), F.col("c")).select(
+        "name_id", total.alias("cq"), _favourite(F.col("entries")).alias("fav")
     )
     names = (
         people.where(F.col("name_id").isNotNull())
         .groupBy("name_id", "primary_name")
         .agg(F.count(F.lit(1)).alias("p"))
+        .groupBy("name_id")
+        .agg(F.collect_list(F.struct("primary_name", "p")).alias("names"), F.sum("p").alias("p_all"))
     )
-    rows_per_id = names.groupBy("name_id").agg(F.sum("p").alias("p_all"))
-    counts = names.join(per_person, "name_id").select(
-        "name_id", "primary_name", (F.col("p") * F.col("cq")).alias("movie_count")
-    ).where(F.col("movie_count") > 0)
-    genre_counts = per_genre.join(rows_per_id, "name_id").select(
-        "name_id", "genre", (F.col("p_all") * F.col("cg")).alias("genre_count")
+    rows = per_person.join(names, "name_id").select(
+        "name_id", "cq", "fav", "p_all", F.explode("names").alias("nm")
+    ).select(
+        "name_id",
+        F.col("nm.primary_name").alias("primary_name"),
+        (F.col("nm.p") * F.col("cq")).alias("movie_count"),
+        F.col("fav.key").alias("genre"),
+        (-F.col("fav.neg") * F.col("p_all")).alias("genre_count"),
     )
-    return _rank_people(counts, genre_counts)
+    ranked = global_row_number(rows.where(F.col("movie_count") > 0), ranking_order(), "ranking")
+    return ranked.select(*TOP_ACTORS_COLUMNS)
 
 
 def _genre_union(genres: str = "genres") -> Column:

@@ -135,20 +135,25 @@ def pagerank(
     total = nodes.count()
     degree = e.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("deg"))
     ranks = r_store.pin(nodes.join(degree, "n", "left").fillna(0, ["deg"]).withColumn("score", F.lit(1.0 / total)))
+    dangling = ranks.agg(F.sum(F.when(F.col("deg") == 0, F.col("score")))).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
         share = ranks.where(F.col("deg") > 0).select(F.col("n").alias("src"), (F.col("score") / F.col("deg")).alias("w"))
         received = e.join(share, "src").groupBy(F.col("dst").alias("n")).agg(F.sum("w").alias("in_w"))
         base = (1.0 - damping) / total + damping * dangling / total
-        new = r_store.pin(
+        ranks = r_store.pin(
             ranks.join(received, "n", "left").select(
                 "n", "deg", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("in_w"), F.lit(0.0))).alias("score"),
                 F.col("score").alias("old"),
             )
         )
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
-        ranks = new.drop("old")
-        if delta is not None and delta < tolerance:
+        # one pass over the new scores gives both the convergence test and the next dangling mass
+        check = ranks.agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta"),
+            F.sum(F.when(F.col("deg") == 0, F.col("score"))).alias("dangling"),
+        ).first()
+        dangling = check["dangling"] or 0.0
+        ranks = ranks.drop("old")
+        if check["delta"] is not None and check["delta"] < tolerance:
             break
     return ranks.select("n", "score")
 

@@ -36,8 +36,8 @@ def test_core_numbers_triangle_with_tail(spark):
 def test_pagerank_star_with_isolated_node(spark):
     pairs = spark.createDataFrame([("hub", x) for x in "pqrs"], "a string, b string")
     nodes = spark.createDataFrame([(x,) for x in ["hub", "p", "q", "r", "s", "lone"]], "n string")
-    scores = {r.n: r.score for r in graph.pagerank(graph.both_directions(pairs), nodes, tolerance=1e-6).collect()}
-    assert abs(sum(scores.values()) - 1) < 1e-6
+    scores = {r.n: r.score for r in graph.pagerank(graph.both_directions(pairs), nodes, tolerance=1e-4).collect()}
+    assert abs(sum(scores.values()) - 1) < 1e-9
     assert scores["hub"] > scores["p"] > scores["lone"] > 0
     assert abs(scores["p"] - scores["s"]) < 1e-12
 

@@ -128,8 +128,13 @@ def _per_person_entries(rows: DataFrame, total_key: Column, total: Column, genre
     """
     genre_entries = F.transform("genre_entries", lambda g: _entry(_GENRE, g, genre_weight))
     entries = F.concat(F.array(_entry(_TOTAL, total_key, total)), genre_entries)
+    return _summed_entries(rows.select("name_id", entries.alias("entries")))
+
+
+def _summed_entries(rows: DataFrame) -> DataFrame:
+    """(name_id, entries) with every (kind, key) summed per person, one list per person."""
     summed = (
-        rows.select("name_id", F.explode(entries).alias("e"))
+        rows.select("name_id", F.explode("entries").alias("e"))
         .groupBy("name_id", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
         .agg(F.sum("e.value").alias("value"))
     )
@@ -138,18 +143,8 @@ def _per_person_entries(rows: DataFrame, total_key: Column, total: Column, genre
     )
 
 
-def _favourite(entries: Column) -> Column:
-    """struct(neg, key) of the genre entry with the highest value, ties to the smallest key."""
-    genres = F.filter(entries, lambda e: e["kind"] == _GENRE)
-    return F.array_min(
-        F.transform(genres, lambda e: F.named_struct(F.lit("neg"), -e["value"], F.lit("key"), e["key"]))
-    )
-
-
-def _rank_weighted_credits(weighted: DataFrame, titles: DataFrame, threshold: int) -> DataFrame:
-    """Rank from (name_id, primary_name, title_id, w) where w counts candidate credits."""
-    joined = weighted.join(_recent_title_weights(titles, threshold), "title_id")
-    per_person = _per_person_entries(joined, F.col("primary_name"), F.col("w") * F.col("q"), F.col("w"))
+def _rank_entries(per_person: DataFrame) -> DataFrame:
+    """Ranked rows from per-person entries: one row per name total, with the favourite genre."""
     names = F.filter("entries", lambda e: e["kind"] == _TOTAL)
     rows = per_person.select(
         "name_id", _favourite(F.col("entries")).alias("fav"), F.explode(names).alias("n")
@@ -164,6 +159,20 @@ def _rank_weighted_credits(weighted: DataFrame, titles: DataFrame, threshold: in
     return ranked.select(*TOP_ACTORS_COLUMNS)
 
 
+def _favourite(entries: Column) -> Column:
+    """struct(neg, key) of the genre entry with the highest value, ties to the smallest key."""
+    genres = F.filter(entries, lambda e: e["kind"] == _GENRE)
+    return F.array_min(
+        F.transform(genres, lambda e: F.named_struct(F.lit("neg"), -e["value"], F.lit("key"), e["key"]))
+    )
+
+
+def _rank_weighted_credits(weighted: DataFrame, titles: DataFrame, threshold: int) -> DataFrame:
+    """Rank from (name_id, primary_name, title_id, w) where w counts candidate credits."""
+    joined = weighted.join(_recent_title_weights(titles, threshold), "title_id")
+    return _rank_entries(_per_person_entries(joined, F.col("primary_name"), F.col("w") * F.col("q"), F.col("w")))
+
+
 def _credit_pairs(credits: DataFrame) -> DataFrame:
     """Credit rows per (name_id, title_id) with both ids present, as ``c``."""
     return (
@@ -290,21 +299,26 @@ def top_actors_distinct_titles(
     the title's recent rows, contain the genre.
     """
     recent = _distinct_recent_titles(titles, as_of_year - lookback_years)
-    listed = (
-        people.select("name_id", "primary_name", F.explode("title_ids").alias("title_id"))
-        .where(F.col("name_id").isNotNull() & F.col("title_id").isNotNull())
-        .distinct()
+    listed = people.select("name_id", "primary_name", F.explode("title_ids").alias("title_id")).where(
+        F.col("name_id").isNotNull() & F.col("title_id").isNotNull()
     )
     credited = (
         credits.where(F.col("name_id").isNotNull() & F.col("title_id").isNotNull())
         .select("name_id", "title_id")
         .distinct()
     )
-    qualifying = listed.join(credited, ["name_id", "title_id"]).join(recent, "title_id")
-    counts = qualifying.groupBy("name_id", "primary_name").agg(
-        F.count(F.lit(1)).alias("movie_count")
+    # one row per qualifying (person, title): the names listing it and the title's genres
+    per_title = (
+        listed.join(credited, ["name_id", "title_id"])
+        .groupBy("name_id", "title_id")
+        .agg(F.collect_set(F.struct("primary_name")).alias("names"))
+        .join(recent, "title_id")
     )
-    return _rank_people(counts, _distinct_genre_counts(qualifying))
+    entries = F.concat(
+        F.transform("names", lambda n: _entry(_TOTAL, n["primary_name"], F.lit(1))),
+        F.transform("genre_set", lambda g: _entry(_GENRE, g, F.lit(1))),
+    )
+    return _rank_entries(_summed_entries(per_title.select("name_id", entries.alias("entries"))))
 
 
 def top_performers_described(

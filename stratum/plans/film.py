@@ -11,8 +11,11 @@ or only acting credits on movies.
 
 Scale notes: every input is pre-aggregated on its join keys before it is shuffled (rows
 that repeat only multiply counts), joins run on composite or title keys so a prolific
-person never lands in one task, the favourite genre is an aggregate rather than a window,
-and the final numbering uses ``global_row_number`` instead of a single-partition window.
+person never lands in one task, and one generator turns each joined row into entries for
+the name totals and the genre counts, so the joined credits are computed once and summed
+in one grouped pass; each person then holds a list of at most (names + genres) entries,
+from which the favourite genre is taken without a window.  The final numbering uses
+``global_row_number`` instead of a single-partition window.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.cleaning import TableSpec, parse_int, standardize
-from stratum.operators.ranking import global_row_number, row_number_within, top_per_group
+from stratum.operators.ranking import global_row_number, row_number_within
 from stratum.sources.snapshot import snapshot_job
 
 # Reports are pinned to a reporting year so that reruns give the same rows; callers pass the
@@ -101,14 +104,6 @@ def _recent_title_weights(titles: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def _rank_people(counts: DataFrame, genre_counts: DataFrame) -> DataFrame:
-    """Attach the favourite genre (highest count, ties to the smallest) and number 1..N."""
-    favourite = top_per_group(genre_counts, "name_id", "genre", "genre_count")
-    joined = counts.join(favourite, "name_id", "left")
-    ranked = global_row_number(joined, ranking_order(), "ranking")
-    return ranked.select(*TOP_ACTORS_COLUMNS)
-
-
 _TOTAL, _GENRE = 0, 1
 
 
@@ -273,17 +268,6 @@ def _distinct_recent_titles(titles: DataFrame, threshold: int) -> DataFrame:
     return recent.groupBy("title_id").agg(_genre_union().alias("genre_set"))
 
 
-def _distinct_genre_counts(qualifying: DataFrame) -> DataFrame:
-    """Per (name_id, genre): distinct qualifying titles whose ``genre_set`` holds the genre."""
-    return (
-        qualifying.select("name_id", "title_id", "genre_set")
-        .dropDuplicates(["name_id", "title_id"])
-        .select("name_id", F.explode("genre_set").alias("genre"))
-        .groupBy("name_id", "genre")
-        .agg(F.count(F.lit(1)).alias("genre_count"))
-    )
-
-
 def top_actors_distinct_titles(
     people: DataFrame,
     credits: DataFrame,
@@ -350,11 +334,35 @@ def top_performers_described(
         .select("name_id", "title_id")
         .distinct()
     )
-    qualifying = acted.join(movies, "title_id")
-    per_id = qualifying.groupBy("name_id").agg(F.count(F.lit(1)).alias("movie_count"))
-    names = people.where(F.col("name_id").isNotNull()).select("name_id", "primary_name").distinct()
-    counts = names.join(per_id, "name_id")
-    return _rank_people(counts, _distinct_genre_counts(qualifying))
+    entries = F.concat(
+        F.array(_entry(_TOTAL, F.lit(""), F.lit(1))),
+        F.transform("genre_set", lambda g: _entry(_GENRE, g, F.lit(1))),
+    )
+    per_person = _summed_entries(acted.join(movies, "title_id").select("name_id", entries.alias("entries")))
+    total = F.aggregate(
+        F.filter("entries", lambda e: e["kind"] == _TOTAL), F.lit(0).cast("long"), lambda acc, e: acc + e["value"]
+    )
+    names = (
+        people.where(F.col("name_id").isNotNull())
+        .select("name_id", "primary_name")
+        .distinct()
+        .groupBy("name_id")
+        .agg(F.collect_list(F.struct("primary_name")).alias("names"))
+    )
+    rows = (
+        per_person.select("name_id", total.alias("movie_count"), _favourite(F.col("entries")).alias("fav"))
+        .join(names, "name_id")
+        .select("name_id", "movie_count", "fav", F.explode("names").alias("nm"))
+        .select(
+            "name_id",
+            F.col("nm.primary_name").alias("primary_name"),
+            "movie_count",
+            F.col("fav.key").alias("genre"),
+            (-F.col("fav.neg")).alias("genre_count"),
+        )
+    )
+    ranked = global_row_number(rows, ranking_order(), "ranking")
+    return ranked.select(*TOP_ACTORS_COLUMNS)
 
 
 def top_actors_per_title_type(

@@ -69,8 +69,8 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
     """(n, component): the smallest node id (text order) reachable through shared groups.
 
     Minimum-label propagation on the bipartite node-group graph: each group takes the
-    smallest label of its nodes, each node the smallest label of its groups, until no
-    label changes.
+    smallest label of its nodes, each node the smallest label of its groups and then the
+    label of that label (pointer jumping), until no label changes.
     """
     m_store, l_store = _stores(members, "components", "members", "labels")
     m = m_store.pin(members)
@@ -80,10 +80,17 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
         group_label = labelled.groupBy("g").agg(F.min("label").alias("group_label"))
         # a node's own label rides along on its membership rows, so the change flag needs no
         # second join against the previous labels
-        labels = l_store.pin(
+        step = (
             labelled.join(group_label, "g")
             .groupBy("n")
             .agg(F.min("group_label").alias("label"), F.min("label").alias("previous"))
+        )
+        # pointer jumping: a node also takes its label's own new label, which is never larger
+        # and lies in the same component, so chains shorten twice as fast per round
+        jump = step.select(F.col("n").alias("label"), F.col("label").alias("jumped"))
+        labels = l_store.pin(
+            step.join(jump, "label", "left")
+            .select("n", F.least("label", F.coalesce("jumped", "label")).alias("label"), "previous")
             .select("n", "label", (F.col("label") < F.col("previous")).alias("changed"))
         )
         if labels.where(F.col("changed")).limit(1).count() == 0:

@@ -184,3 +184,11 @@ def test_flagship_ignores_input_order_and_partitioning(spark, scratch_dir):
         raw["title_basics"].orderBy(F.desc("tconst")),
     )
     assert {tuple(r) for r in base.collect()} == {tuple(r) for r in shuffled.collect()} == EXPECTED
+
+
+def test_empty_landing_folder_writes_nothing(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing", "empty-batch")
+    os.makedirs(landing)
+    store = os.path.join(scratch_dir, "store")
+    assert layers.landing_to_raw(spark, os.path.join(scratch_dir, "landing"), store).collect() == []
+    assert not os.path.exists(store)

@@ -18,6 +18,8 @@ count_per_entity_tag  qualifying credits per (name_id, genre)
 top_tag_per_entity    each person's most frequent genre (ties to the smallest)
 join_left_enrich      counts with the favourite genre, people without genres kept
 global_ranking        every credited person numbered 1..N by credit rows, across the cluster
+sort_multi_key        per-person counts ordered by count descending, then id (then name)
+recent_titles         the titles that count as recent: start year at least the lookback threshold
 """
 
 from __future__ import annotations
@@ -141,6 +143,24 @@ def global_ranking(principals: DataFrame) -> DataFrame:
     return global_row_number(credits, [F.col("credits").desc(), F.col("nconst").asc()], "ranking")
 
 
+def sort_multi_key(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """Per-person qualifying credit counts sorted by count descending, id, then name."""
+    counts = count_per_entity(name_basics, principals, title_basics)
+    return counts.orderBy(F.col("movie_count").desc(), F.col("name_id").asc(), F.col("primary_name").asc_nulls_first())
+
+
+def recent_titles(
+    title_basics: DataFrame, as_of_year: int = film.DEFAULT_AS_OF_YEAR, lookback_years: int = film.LOOKBACK_YEARS
+) -> DataFrame:
+    """Title rows whose start year is at least ``as_of_year - lookback_years`` (the lookback
+    threshold), with the threshold they were compared with."""
+    threshold = as_of_year - lookback_years
+    years = lenient_int_cast(title_basics)
+    return years.where(F.col("start_year") >= threshold).select(
+        "tconst", "start_year", F.lit(threshold).alias("threshold")
+    )
+
+
 _THREE = ("name_basics", "principals", "title_basics")
 rename_columns_job = snapshot_job(rename_columns, "name_basics")
 null_sentinels_job = snapshot_job(null_sentinels, "principals")
@@ -157,3 +177,5 @@ count_per_entity_tag_job = snapshot_job(count_per_entity_tag, *_THREE)
 top_tag_per_entity_job = snapshot_job(top_tag_per_entity, *_THREE)
 join_left_enrich_job = snapshot_job(join_left_enrich, *_THREE)
 global_ranking_job = snapshot_job(global_ranking, "principals")
+sort_multi_key_job = snapshot_job(sort_multi_key, *_THREE)
+recent_titles_job = snapshot_job(recent_titles, "title_basics")

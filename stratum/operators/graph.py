@@ -94,6 +94,8 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
             .select("n", "label", (F.col("label") < F.col("previous")).alias("changed"))
         )
         if labels.where(F.col("changed")).limit(1).count() == 0:
+            m_store.drop()
+            l_store.release_all_but_last()
             return labels.select("n", F.col("label").alias("component"))
         labels = labels.drop("changed")
     raise RuntimeError(f"components did not settle within {max_iterations} iterations")
@@ -121,6 +123,9 @@ def bipartite_distances(members: DataFrame, source: str, max_iterations: int = 1
         reached = m.join(groups, "g", "left_semi").select("n").distinct()
         frontier = f_store.pin(reached.join(visited.select("n"), "n", "left_anti"))
         visited = v_store.pin(visited.unionByName(frontier.withColumn("distance", F.lit(distance))))
+    for store in (m_store, f_store, g_store):
+        store.drop()
+    v_store.release_all_but_last()
     return visited.select("n", F.col("distance").cast("int").alias("distance"))
 
 
@@ -162,6 +167,8 @@ def pagerank(
         ranks = ranks.drop("old")
         if check["delta"] is not None and check["delta"] < tolerance:
             break
+    e_store.drop()
+    r_store.release_all_but_last()
     return ranks.select("n", "score")
 
 
@@ -195,6 +202,8 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_iterations: int = 1000)
         changed = new.where(F.col("new_h") != F.col("h")).count()
         h = new.select("n", F.col("new_h").alias("h"))
         if changed == 0:
+            e_store.drop()
+            h_store.release_all_but_last()
             return h.select("n", F.col("h").cast("int").alias("core"))
     raise RuntimeError(f"core numbers did not settle within {max_iterations} iterations")
 
@@ -225,4 +234,6 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, max_iterations: int =
         labels = new.select("n", F.col("new_label").alias("label"))
         if changed == 0:
             break
+    e_store.drop()
+    l_store.release_all_but_last()
     return labels

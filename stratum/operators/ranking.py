@@ -76,6 +76,7 @@ def global_row_number(
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
+    store.release_all_but_last()
     part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -68,8 +68,16 @@ class IterationStore:
 
     def release_all_but_last(self) -> None:
         """Remove every state this store wrote except the newest one."""
+        while len(self.written) > 1:
+            self._delete(self.written.pop(0))
+
+    def drop(self) -> None:
+        """Remove every state this store wrote; only for stores no result still reads."""
+        while self.written:
+            self._delete(self.written.pop(0))
+
+    def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        while len(self.written) > 1:
-            p = jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
-            p.getFileSystem(conf).delete(p, True)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)

@@ -390,6 +390,41 @@ def top_actors_per_title_type(
     return ranked.select("title_type", "name_id", "primary_name", "movie_count", "ranking")
 
 
+def rank_people(
+    people: DataFrame,
+    credits: DataFrame,
+    titles: DataFrame,
+    *,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    lookback_years: int = LOOKBACK_YEARS,
+    known_for_only: bool = True,
+    distinct_titles: bool = False,
+    credit_filter: Column | None = None,
+    title_filter: Column | None = None,
+) -> DataFrame:
+    """The credit ranking with its options in one place (processed inputs).
+
+    known_for_only   count only credits on the person's known-for titles (the default) or
+                     every credit of the person
+    distinct_titles  count distinct titles instead of joined rows (known-for counting only)
+    credit_filter    keep only credits matching this condition, e.g. acting categories
+    title_filter     keep only title rows matching this condition, e.g. ``title_type = 'movie'``
+
+    With the defaults this is ``top_actors``.
+    """
+    if credit_filter is not None:
+        credits = credits.where(credit_filter)
+    if title_filter is not None:
+        titles = titles.where(title_filter)
+    if distinct_titles and not known_for_only:
+        raise ValueError("distinct-title counting is defined for known-for credits only")
+    if distinct_titles:
+        return top_actors_distinct_titles(people, credits, titles, as_of_year, lookback_years)
+    if not known_for_only:
+        return top_actors_full_filmography(people, credits, titles, as_of_year, lookback_years)
+    return top_actors(people, credits, titles, as_of_year, lookback_years)
+
+
 def person_credit_counts(
     people: DataFrame,
     credits: DataFrame,

@@ -90,10 +90,10 @@ def title_genres(title_basics: DataFrame) -> DataFrame:
 def genre_pair_counts(title_basics: DataFrame) -> DataFrame:
     """Titles listing both genres of each unordered genre pair (genre_a < genre_b)."""
     sets = title_genre_sets(title_basics)
+    # each genre paired with the genres after it in the sorted set: every unordered pair once
     a = sets.select("tconst", F.posexplode("genres").alias("i", "genre_a"), "genres")
-    pairs = a.select(
-        "tconst", "genre_a", F.explode(F.slice("genres", F.col("i") + 2, 1 << 20)).alias("genre_b")
-    )
+    later = F.slice("genres", F.col("i") + 2, F.greatest(F.size("genres") - F.col("i") - 1, F.lit(0)))
+    pairs = a.select("tconst", "genre_a", F.explode(later).alias("genre_b"))
     return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("titles"))
 
 

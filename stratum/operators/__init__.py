@@ -1 +1 @@
-
+"""Reusable table operators: distributed ranking, graph algorithms, similarity joins."""

@@ -1 +1 @@
-
+"""The catalogue jobs: cleaning, rankings, reports, quality checks, pipeline stages."""

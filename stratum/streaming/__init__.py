@@ -1 +1 @@
-
+"""Structured Streaming ingest, dedup and running-count jobs."""

@@ -1,6 +1,5 @@
 """Counting and ranking operators that keep working when one key holds a large share of rows.
 
-* ``count_by``           grouped counts with map-side partial aggregation
 * ``top_per_group``      one winning row per key through an aggregate (``min_by``), no window
 * ``global_row_number``  1..N over the whole table without funnelling rows through one task
 * ``row_number_within``  1..N restarting per group, safe when one group is huge
@@ -21,12 +20,6 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def count_by(df: DataFrame, keys: Sequence[str], column: str | None = None, name: str = "n") -> DataFrame:
-    """Rows per key (or non-null ``column`` values per key) as bigint ``name``."""
-    counted = F.count(F.col(column)) if column else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(counted.alias(name))
-
-
 def top_per_group(
     df: DataFrame,
     key: str | Sequence[str],

@@ -18,8 +18,6 @@ Both finish by computing the exact Jaccard of each candidate from shared-token c
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,13 @@ def _with_sizes(records: DataFrame) -> DataFrame:
     return records.join(sizes, "id")
 
 
+# Products like t * |A| are compared with a little slack: a prefix or a length window that is
+# slightly too wide only adds candidates, one slightly too narrow could lose true pairs.
+_SLACK = 1e-9
+
+
 def _length_ok(a_size, b_size, threshold: float):
-    return (b_size >= F.lit(threshold) * a_size) & (a_size >= F.lit(threshold) * b_size)
+    return (b_size >= F.lit(threshold) * a_size - _SLACK) & (a_size >= F.lit(threshold) * b_size - _SLACK)
 
 
 def _exact(candidates: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
@@ -54,7 +57,7 @@ def prefix_filter_pairs(records: DataFrame, threshold: float, block: str | None
     sized = _with_sizes(r)
     freq = r.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("freq"))
     order = Window.partitionBy("id").orderBy("freq", "token")
-    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
+    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - _SLACK) + 1
     prefix = (
         sized.join(freq, keys + ["token"])
         .withColumn("pos", F.row_number().over(order))
@@ -87,7 +90,3 @@ def shared_token_pairs(records: DataFrame, threshold: float, min_size: int = 1)
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return shared.select("id_a", "id_b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
-
-def prefix_length(size: int, threshold: float) -> int:
-    """Number of rarest tokens indexed for a set of ``size`` tokens."""
-    return size - math.ceil(threshold * size) + 1

@@ -50,11 +50,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, normalize_path(path))
-    return bool(fs.exists(hpath))
-
-
 def staged_overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` so readers never find it empty or half written.
 

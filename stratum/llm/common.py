@@ -72,3 +72,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, k
     chosen = known.groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label")).orderBy(F.xxhash64("key"), "key")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     return rows.join(F.broadcast(chosen.limit(size)), "key")
+
+
+def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through (x, y), lightly regularised."""
+    design, beta = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
+        hessian = design.T @ (design * (p * (1 - p))[:, None]) + 0.1 * np.eye(2)
+        step = np.linalg.solve(hessian, design.T @ (y - p) - 0.1 * beta)
+        beta += np.clip(step, -2, 2)
+    return float(max(beta[0], 0.0)), float(beta[1])
+
+
+def stable_sample(docs: DataFrame, size: int, key: str) -> DataFrame:
+    """About ``size`` rows at most, spread over the whole table and the same on every run."""
+    share = min(1.0, size / max(1, docs.count()))
+    return docs.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share)).limit(size)

@@ -7,9 +7,10 @@ shards, not their size, grows with the corpus.  Spark's shuffle carries the stri
 the tasks and spills them to disk.
 
 Documents are cut into pieces of overlapping strings with the same anchor, the lowest hash
-among the short strings inside.  Pieces that several documents share whole are settled early,
-in the task that reads them and again in the shard, so a passage that very many documents
-repeat never gathers all of them in one place.
+among the short strings inside.  Only hashes of all pieces are exchanged.  Pieces that several
+documents share whole are settled by them, in the task that reads them and again in the shard,
+so a passage that very many documents repeat never gathers all of them in one place.  The text
+of a piece is fetched and sorted only where others have the same anchor but differ.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from stratum.llm.common import read_table, text_slices
 from stratum.llm.suffixes import equal_windows, symbols_of
+from stratum.session import IterationStore
 
 WIDTH, ANCHOR = 50, 20
-#: Text that one task cuts at a time, and text per shard.
-CUT_BYTES, SHARD_BYTES = 4 << 20, 8 << 20
+#: Text that one task cuts at a time, and text whose pieces meet in one shard.
+CUT_BYTES, SHARD_BYTES = 4 << 20, 16 << 20
 PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -119,7 +121,7 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
 
 
 def route(shards: int):
-    """Cut texts into pieces and send those not settled here to the shard of their anchor."""
+    """Cut texts into pieces and send the pieces' hashes to the shard of their anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body", CUT_BYTES):
@@ -127,25 +129,102 @@ def route(shards: int):
             ids, prints = batch.column("id").to_numpy(), batch.column("print").to_numpy()
             settled = settle(p["content"], ids[p["owner"]])
             shard = (p["anchor"] % np.uint64(shards)).astype(np.int64)
+            anchor = ((p["anchor"] // np.uint64(shards)) & np.uint64(0xFFFFFF)).astype(np.uint32)
             order = np.argsort(shard, kind="stable")
             rows = []
-            for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
+            for part in _runs(order, shard):
                 owners, owner = np.unique(p["owner"][part], return_inverse=True)
-                send = part[~settled[part]]
-                lengths = p["count"][send] + WIDTH - 1
-                columns = [
-                    ids[owners], prints[owners], owner.astype(np.uint32), p["start"][part].astype(np.uint32),
-                    p["count"][part].astype(np.uint32), settled[part].astype(np.uint8),
-                    ((p["anchor"][send] // np.uint64(shards)) & np.uint64(0xFFFFFF)).astype(np.uint32),
-                    gather(p["data"], p["at"][send], lengths),
-                ]
-                rows.append((int(shard[part[0]]), _pack(*columns)))
+                columns = [p["start"][part].astype(np.uint32), p["count"][part].astype(np.uint32), settled[part].astype(np.uint8)]
+                open_ = part[~settled[part]]
+                columns += [anchor[open_], p["content"][open_] >> np.uint64(24)]
+                rows.append((int(shard[part[0]]), _pack(ids[owners], prints[owners], owner.astype(np.uint32), *columns)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "pieces"])
 
     return cut
 
 
+def _runs(order: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """``order``, which sorts ``values``, split where the value changes."""
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(order) else []
+
+
+def _joined(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Columns of all packed rows of a shard: ids and prints by owner, then those by piece."""
+    parts = [_unpack(b) for b in table.column("pieces").to_pylist()]
+    bases = np.cumsum([0, *(len(p[0]) for p in parts)])
+    owner = np.concatenate([p[2].astype(np.int64) + b for p, b in zip(parts, bases)])
+    return *(np.concatenate([p[k] for p in parts]) for k in (0, 1)), owner, *(np.concatenate([p[k] for p in parts]) for k in range(3, len(parts[0])))
+
+
+def match_shard(table: pa.Table) -> pa.Table:
+    """(id, print, spans, wanted): bytes that go, and pieces whose text must be compared.
+
+    A piece is wanted if others have its anchor, in different documents and with different
+    content, and no smaller id has the same content.
+    """
+    shard = table.column("shard")[0].as_py()
+    ids, prints, owner, start, count, settled, anchor, content = _joined(table)
+    start, count = start.astype(np.int64), count.astype(np.int64)
+    gone = [(owner[settled == 1], start[settled == 1], (start + count)[settled == 1] + WIDTH - 1)]
+    owner, start, count = (x[settled == 0] for x in (owner, start, count))
+    own = ids[owner]
+    order = np.lexsort((own, content, anchor))
+    new_anchor = np.r_[True, np.diff(anchor[order].astype(np.int64)) != 0][: len(order)]
+    new_content = new_anchor | np.r_[True, content[order][1:] != content[order][:-1]][: len(order)]
+    of_anchor, of_content = np.cumsum(new_anchor) - 1, np.cumsum(new_content) - 1
+    later = own[order] > own[order][new_content][of_content] if len(order) else np.zeros(0, bool)
+    gone.append((owner[order][later], start[order][later], (start + count)[order][later] + WIDTH - 1))
+    contents = np.bincount(of_anchor, new_content)
+    begins = np.flatnonzero(new_anchor)
+    several = np.minimum.reduceat(own[order], begins) < np.maximum.reduceat(own[order], begins) if len(order) else contents > 0
+    wanted = order[~later & ((contents > 1) & several)[of_anchor]] if len(order) else order
+    key = (np.int64(shard) << 24) | anchor[wanted].astype(np.int64)
+    return _by_document(ids, prints, gone, (owner[wanted], start[wanted], count[wanted], key))
+
+
+def _by_document(ids: np.ndarray, prints: np.ndarray, gone: list[tuple], wanted: tuple | None = None) -> pa.Table:
+    """One row per document with its merged spans and, where given, its wanted pieces."""
+    owner, starts, ends = (np.concatenate(x) for x in zip(*gone))
+    spans = {
+        int(owner[part[0]]): np.stack(merge_spans(starts[part], ends[part])).astype("<i8").tobytes()
+        for part in _runs(np.argsort(owner, kind="stable"), owner)
+    }
+    pieces = {}
+    if wanted is not None:
+        for part in _runs(np.argsort(wanted[0], kind="stable"), wanted[0]):
+            pieces[int(wanted[0][part[0]])] = np.stack([c[part] for c in wanted[1:]]).astype("<i8").tobytes()
+    rows = [(int(ids[k]), int(prints[k]), spans.get(k), pieces.get(k)) for k in spans.keys() | pieces.keys()]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+    return pa.table(columns[: 4 if wanted is not None else 3], ["id", "print", "spans", "wanted"][: 4 if wanted is not None else 3])
+
+
+def fetch(shards: int):
+    """Send the text of wanted pieces to the shard of their anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "body", CUT_BYTES):
+            batch = batch.filter(batch.column("wanted").is_valid())
+            if not batch.num_rows:
+                continue
+            texts = batch.column("body").to_pylist()
+            lists = [np.concatenate([np.frombuffer(b, "<i8").reshape(3, -1) for b in x], axis=1) for x in batch.column("wanted").to_pylist()]
+            start, count, anchor = np.concatenate(lists, axis=1)
+            owner = np.repeat(np.arange(len(texts)), [x.shape[1] for x in lists])
+            bases = np.cumsum([0, *(len(t) for t in texts)])
+            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+            ids, prints = batch.column("id").to_numpy(), batch.column("print").to_numpy()
+            shard, rows = anchor % shards, []
+            for part in _runs(np.argsort(shard, kind="stable"), shard):
+                owners, own = np.unique(owner[part], return_inverse=True)
+                text = gather(data, bases[owner[part]] + start[part], count[part] + WIDTH - 1)
+                blob = _pack(ids[owners], prints[owners], own.astype(np.uint32), start[part], count[part], anchor[part], text)
+                rows.append((int(shard[part[0]]), blob))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "pieces"])
+
+    return cut
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted spans with overlapping and touching ones joined."""
     order = np.argsort(starts, kind="stable")
@@ -155,16 +234,9 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def compare_shard(table: pa.Table) -> pa.Table:
-    """(id, print, spans) for the documents that lose bytes to pieces of this shard."""
-    parts = [_unpack(b) for b in table.column("pieces").to_pylist()]
-    bases = np.cumsum([0, *(len(p[0]) for p in parts)])
-    ids, prints = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    owner = np.concatenate([p[2].astype(np.int64) + b for p, b in zip(parts, bases)])
-    start, count, settled, anchor = (np.concatenate([p[k] for p in parts]).astype(np.int64) for k in (3, 4, 5, 6))
-    data = np.concatenate([p[7] for p in parts])
-    del parts
-    gone = [(owner[settled == 1], start[settled == 1], (start + count)[settled == 1] + WIDTH - 1)]
-    owner, start, count = (x[settled == 0] for x in (owner, start, count))
+    """(id, print, spans) for the documents that lose bytes to strings in different pieces."""
+    ids, prints, owner, start, count, anchor, data = _joined(table)
+    gone = [(owner[:0], start[:0], start[:0])]
     lengths = count + WIDTH - 1
     at = np.cumsum(lengths) - lengths
     _, group = np.unique(anchor, return_inverse=True)
@@ -195,14 +267,7 @@ def compare_shard(table: pa.Table) -> pa.Table:
             places = within[first[content[k]] : first[content[k] + 1]][hit[first[content[k]] : first[content[k] + 1]]]
             row = shared[k]
             gone.append((np.full(len(places), owner[row]), start[row] + places, start[row] + places + WIDTH))
-    owner, starts, ends = (np.concatenate(x) for x in zip(*gone))
-    order = np.argsort(owner, kind="stable")
-    rows = []
-    for part in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else ():
-        spans = np.stack(merge_spans(starts[part], ends[part])).astype("<i8")
-        rows.append((int(ids[owner[part[0]]]), int(prints[owner[part[0]]]), spans.tobytes()))
-    columns = zip(*rows) if rows else ((), (), ())
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["id", "print", "spans"])
+    return _by_document(ids, prints, gone)
 
 
 def removed_spans(blobs: list[bytes] | None) -> list[tuple[int, int]]:
@@ -224,8 +289,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(body).alias("print"), body.alias("body"))
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     long_enough = rows.where(F.col("id").isNotNull() & (F.octet_length("body") >= WIDTH))
-    pieces = long_enough.mapInArrow(route(size // SHARD_BYTES + 1), "shard long, pieces binary")
-    spans = pieces.groupBy("shard").applyInArrow(compare_shard, "id long, print long, spans binary")
+    shards = size // SHARD_BYTES + 1
+    pieces = long_enough.mapInArrow(route(shards), "shard long, pieces binary")
+    matched = pieces.groupBy("shard").applyInArrow(match_shard, "id long, print long, spans binary, wanted binary")
+    matched = IterationStore(docs.sparkSession, "pieces").pin(matched)
+    # both joins with the documents are outer ones on the same columns, so Spark shuffles the texts once
+    wanted = matched.where("wanted is not null").groupBy("id", "print").agg(F.collect_list("wanted").alias("wanted"))
+    texts = rows.join(wanted, ["id", "print"], "left").mapInArrow(fetch(shards), "shard long, pieces binary")
+    compared = texts.groupBy("shard").applyInArrow(compare_shard, "id long, print long, spans binary")
+    spans = matched.select("id", "print", "spans").where("spans is not null").unionByName(compared)
     spans = spans.groupBy("id", "print").agg(F.collect_set("spans").alias("spans"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -140,7 +140,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = rows.schema["key"].dataType.simpleString()
     rows = IterationStore(spark, "fingerprints").pin(rows.mapInArrow(scan, f"key {kind}, print long"))
     prints = rows.groupBy("print").agg(F.min("key").alias("first"))
-    keys = prints.select("print").mapInArrow(_signatures, "signature long, print long")
+    # each fingerprint becomes many signatures, so they are spread before, whatever their size
+    spread = prints.select("print").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print")
+    keys = spread.mapInArrow(_signatures, "signature long, print long")
     links = keys.repartition("signature").sortWithinPartitions("signature").mapInArrow(_links, "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "print")
     classes = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))

@@ -1,6 +1,6 @@
 """Command line: run the monthly refresh or one job, e.g. under ``spark-submit``.
 
-    python -m stratum full-refresh LANDING_FOLDER STORE_ROOT [--as-of-year 2024]
+    python -m stratum full-refresh LANDING_FOLDER STORE_ROOT [--as-of-year YEAR]
     python -m stratum run catalogue.genre_pair_counts_job SNAPSHOT_FOLDER OUTPUT_FOLDER
 
 ``run`` takes any ``<module>.<name>_job`` of ``stratum.plans`` and writes its result as
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 import sys
 
 from pyspark.sql import SparkSession
 
-from stratum.plans import film, layers
+from stratum.plans import layers
 from stratum.sources.tables import write_table
 
 
@@ -35,12 +36,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     refresh = commands.add_parser("full-refresh", help="rebuild every layer from a landing folder")
     refresh.add_argument("landing")
     refresh.add_argument("root")
-    refresh.add_argument("--as-of-year", type=int, default=film.DEFAULT_AS_OF_YEAR)
+    refresh.add_argument("--as-of-year", type=int, help="reporting year, by default the current one")
     run = commands.add_parser("run", help="run one job over a snapshot folder and store its result")
     run.add_argument("job")
     run.add_argument("snapshot")
     run.add_argument("output")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
 
     session = spark or SparkSession.builder.appName(f"stratum {args.command}").getOrCreate()
     if args.command == "full-refresh":

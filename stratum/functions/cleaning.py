@@ -75,9 +75,14 @@ def parse_int(c: Column) -> Column:
     return F.when(digits != F.lit(""), digits).try_cast("int")
 
 
+def is_integer_text(c: Column) -> Column:
+    """True when the text, surrounding white space ignored, is a whole number of any size."""
+    return F.regexp_extract(c, _INTEGER_TEXT, 1) != F.lit("")
+
+
 def is_ascii_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def usable_runtime(c: Column, low: int = 1, high: int = 1440) -> Column:

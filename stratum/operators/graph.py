@@ -16,12 +16,16 @@ Convergence checks bring single numbers to the driver, never rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.ranking import top_per_group
 from stratum.session import IterationStore
 
+log = logging.getLogger(__name__)
+
 
 def _stores(df: DataFrame, job: str, *names: str) -> list[IterationStore]:
     """One iteration store per state variable of ``job``."""
@@ -65,7 +69,7 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def connected_components(members: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """(n, component): the smallest node id (text order) reachable through shared groups.
 
     Minimum-label propagation on the bipartite node-group graph: each group takes the
@@ -75,7 +79,7 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
     m_store, l_store = _stores(members, "components", "members", "labels")
     m = m_store.pin(members)
     labels = l_store.pin(m.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_iterations):
+    while True:
         labelled = m.join(labels, "n")
         group_label = labelled.groupBy("g").agg(F.min("label").alias("group_label"))
         # a node's own label rides along on its membership rows, so the change flag needs no
@@ -98,10 +102,9 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
             l_store.release_all_but_last()
             return labels.select("n", F.col("label").alias("component"))
         labels = labels.drop("changed")
-    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
 
 
-def bipartite_distances(members: DataFrame, source: str, max_iterations: int = 1000) -> DataFrame:
+def bipartite_distances(members: DataFrame, source: str) -> DataFrame:
     """(n, distance): fewest node-to-node steps (through a shared group) from ``source``.
 
     Breadth-first search that alternates node and group frontiers; each group and node is
@@ -116,8 +119,6 @@ def bipartite_distances(members: DataFrame, source: str, max_iterations: int = 1
     distance = 0
     while frontier.count() > 0:
         distance += 1
-        if distance > max_iterations:
-            raise RuntimeError("search did not finish")
         groups = m.join(frontier, "n", "left_semi").select("g").distinct().join(seen_groups, "g", "left_anti")
         seen_groups = g_store.pin(seen_groups.unionByName(groups))
         reached = m.join(groups, "g", "left_semi").select("n").distinct()
@@ -167,12 +168,14 @@ def pagerank(
         ranks = ranks.drop("old")
         if check["delta"] is not None and check["delta"] < tolerance:
             break
+    else:
+        log.warning("PageRank changed by more than %g after %d rounds", tolerance, max_iterations)
     e_store.drop()
     r_store.release_all_but_last()
     return ranks.select("n", "score")
 
 
-def core_numbers(edges: DataFrame, nodes: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(n, core): k-core number of each node of an undirected graph given both ways.
 
     Iterates the neighbourhood h-index: starting from the degree, a node's value becomes
@@ -184,7 +187,7 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_iterations: int = 1000)
     e = e_store.pin(edges.select("src", "dst"))
     degree = e.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("h"))
     h = h_store.pin(nodes.join(degree, "n", "left").fillna(0, ["h"]))
-    for _ in range(max_iterations):
+    while True:
         own = h.select(F.col("n").alias("src"), F.col("h").alias("own"))
         theirs = h.select(F.col("n").alias("dst"), F.col("h").alias("theirs"))
         capped = (
@@ -205,7 +208,6 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_iterations: int = 1000)
             e_store.drop()
             h_store.release_all_but_last()
             return h.select("n", F.col("h").cast("int").alias("core"))
-    raise RuntimeError(f"core numbers did not settle within {max_iterations} iterations")
 
 
 def label_propagation(edges: DataFrame, nodes: DataFrame, max_iterations: int = 10) -> DataFrame:
@@ -234,6 +236,8 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, max_iterations: int =
         labels = new.select("n", F.col("new_label").alias("label"))
         if changed == 0:
             break
+    else:
+        log.warning("%d labels still changed in round %d of label propagation", changed, max_iterations)
     e_store.drop()
     l_store.release_all_but_last()
     return labels

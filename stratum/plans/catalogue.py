@@ -14,7 +14,7 @@ limit Spark plans before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.cleaning import (
@@ -32,6 +32,8 @@ PERFORMER_CATEGORIES = ("actor", "actress", "self")
 # Credit categories that get their own column in the decade pivot, in column order.
 PIVOT_CATEGORIES = ("actor", "actress", "self", "director", "writer", "producer")
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
+# Years that one step of an expansion lists.
+YEARS_AT_ONCE = 1000
 DEFAULT_SERIES_AS_OF_YEAR = 2026
 
 
@@ -297,8 +299,22 @@ def series_active_per_year(title_basics: DataFrame, as_of_year: int = DEFAULT_SE
     runs = t.where(F.col("tconst").isNotNull() & F.col("titleType").isin(*SERIES_TYPES)).select(
         "tconst", start.alias("s"), end.alias("e")
     ).where(F.col("s").isNotNull())
-    years = runs.select("tconst", F.explode(F.sequence("s", F.greatest("s", "e"))).alias("year")).distinct()
-    return years.groupBy("year").agg(F.count(F.lit(1)).alias("series"))
+    runs = runs.select("tconst", F.col("s").cast("long"), F.greatest("s", "e").cast("long").alias("e")).distinct()
+    # overlapping runs of one title count once: each row keeps the years after all earlier rows
+    earlier = Window.partitionBy("tconst").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("tconst", F.greatest("s", F.coalesce(F.max("e").over(earlier) + 1, "s")).alias("s"), "e")
+    steps = runs.where("s <= e").select(
+        F.explode(F.array(F.struct(F.col("s").alias("year"), F.lit(1).alias("step")), F.struct((F.col("e") + 1).alias("year"), F.lit(-1).alias("step")))).alias("x")
+    )
+    changes = steps.groupBy("x.year").agg(F.sum("x.step").alias("step"))
+    # one row per year in which the number changes, then one per year in chunks of bounded size
+    spans = changes.select(
+        "year", F.sum("step").over(Window.orderBy("year")).alias("series"),
+        (F.lead("year").over(Window.orderBy("year")) - 1).alias("last"),
+    ).where("series > 0")
+    chunks = spans.select("series", "last", F.explode(F.sequence("year", "last", F.lit(YEARS_AT_ONCE))).alias("first"))
+    years = F.explode(F.sequence("first", F.least("last", F.col("first") + YEARS_AT_ONCE - 1)))
+    return chunks.select(years.alias("year"), "series").select(F.col("year").cast("int").alias("year"), "series")
 
 
 def decade_rollup_titles(title_basics: DataFrame) -> DataFrame:

@@ -14,24 +14,43 @@ yet published, and every later layer, at its previous version.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.plans import film
+from stratum.plans.quality import assert_no_missing_columns
 from stratum.sources.catalog import register_layers
 from stratum.sources.landing import discover_landing_tables, dump_table_name, landing_tables, read_delimited
-from stratum.sources.tables import layer_path, staged_overwrite, write_table
+from stratum.sources.tables import layer_path, read_table, staged_overwrite, write_table
 from stratum.sources.snapshot import read_snapshot_table, snapshot_job
 
 DUMP_TABLES = ("name_basics", "title_basics", "principals")
 CURATED_TABLE = "top_actors"
 
+log = logging.getLogger(__name__)
+
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def publish(table: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Replace the table at ``path`` and log its rows and duration, or the failure."""
+    began = time.monotonic()
+    try:
+        published = staged_overwrite(table, path)
+        rows = published.count()
+    except Exception:
+        log.exception("%s: not written", path)
+        raise
+    log.info("%s: %d rows in %.1f s", path, rows, time.monotonic() - began)
+    return published, rows
+
+
 def read_manifest(spark: SparkSession, manifest: str) -> list[str]:
     """Dump URIs listed in a manifest file, one per non-blank line, in order."""
     lines = spark.read.text(manifest).collect()
@@ -60,8 +79,7 @@ def ingest_manifest(spark: SparkSession, manifest: str | Sequence[str], raw_root
         name = canonical_table_name(uri)
         table = read_delimited(spark, uri)
         target = layer_path(raw_root, "raw", name)
-        staged_overwrite(table, target)
-        results.append((name, spark.read.parquet(target).count()))
+        results.append((name, publish(table, target)[1]))
     return _counts_frame(spark, results, "table_name string, rows bigint")
 
 
@@ -75,8 +93,8 @@ def landing_to_raw(spark: SparkSession, landing_folder: str, root: str) -> DataF
     results = []
     for name, path in landing_tables(spark, landing_folder):
         target = layer_path(root, "raw", name)
-        published = staged_overwrite(read_delimited(spark, path), target)
-        results.append((name, published.count(), len(published.columns)))
+        published, rows = publish(read_delimited(spark, path), target)
+        results.append((name, rows, len(published.columns)))
     return _counts_frame(spark, results, "table_name string, rows bigint, n_columns int")
 
 
@@ -93,8 +111,7 @@ def process_tables(raw: Mapping[str, DataFrame], processed_root: str) -> DataFra
     results = []
     for name in DUMP_TABLES:
         target = layer_path(processed_root, "processed", name)
-        published = staged_overwrite(PROCESSORS[name](raw[name]), target)
-        results.append((name, published.count()))
+        results.append((name, publish(PROCESSORS[name](raw[name]), target)[1]))
     return _counts_frame(spark, results, "table_name string, rows bigint")
 
 
@@ -110,25 +127,31 @@ def snapshot_to_processed(spark: SparkSession, snapshot_folder: str, root: str)
     return process_tables(raw, root)
 
 
-def processed_to_curated(spark: SparkSession, root: str, as_of_year: int = film.DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """Compute ``top_actors`` from the processed layer and publish it as a curated table."""
+def processed_to_curated(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    """Compute ``top_actors`` from the processed layer and publish it as a curated table.
+
+    Without ``as_of_year`` the report is on the current calendar year.
+    """
+    as_of_year = as_of_year or datetime.now(UTC).year
     processed = {name: spark.read.parquet(layer_path(root, "processed", name)) for name in DUMP_TABLES}
     ranked = film.top_actors(
         processed["name_basics"], processed["principals"], processed["title_basics"], as_of_year
     )
-    return staged_overwrite(ranked, layer_path(root, "curated", CURATED_TABLE)).select(*film.TOP_ACTORS_COLUMNS)
+    return publish(ranked, layer_path(root, "curated", CURATED_TABLE))[0].select(*film.TOP_ACTORS_COLUMNS)
 
 
 def full_refresh(
-    spark: SparkSession, landing_folder: str, root: str, as_of_year: int = film.DEFAULT_AS_OF_YEAR
+    spark: SparkSession, landing_folder: str, root: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Rebuild every layer from one landing snapshot, in order, and register the tables.
 
-    landing -> raw, raw -> processed, processed -> curated, then the catalog.  An exception
+    landing -> raw, raw -> processed, processed -> curated, then the catalog.  A dump that lacks
+    an expected column stops the refresh before the processed layer changes.  An exception
     in a stage propagates, so later stages do not run and their tables keep their previous
     version.  Returns the curated ``top_actors`` table.
     """
     landing_to_raw(spark, landing_folder, root)
+    assert_no_missing_columns({t: read_table(spark, layer_path(root, "raw", t)).columns for t in DUMP_TABLES})
     raw_to_processed(spark, root)
     curated = processed_to_curated(spark, root, as_of_year)
     register_layers(spark, root)

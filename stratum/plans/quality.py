@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.cleaning import NULL_TOKENS, null_sentinels, parse_int, qcol, split_list
+from stratum.functions.cleaning import NULL_TOKENS, is_integer_text, null_sentinels, qcol, split_list
 from stratum.sources.snapshot import read_snapshot_table, snapshot_job
 
 # Dumps covered by the repeated-row and sentinel profiles, in report order.
@@ -192,11 +192,11 @@ def validate_title_rows(title_basics: DataFrame) -> DataFrame:
     known = F.array(*[F.lit(g) for g in KNOWN_GENRES])
     unknown_genre = F.exists(split_list(F.col("genres")), lambda g: ~F.array_contains(known, g))
     checks = [
-        ("bad_id", _present(F.col("tconst")) & ~F.col("tconst").rlike(r"^tt[0-9]{7,}$")),
+        ("bad_id", _present(F.col("tconst")) & ~F.col("tconst").rlike(r"^tt[0-9]{7,}\z")),
         ("bad_adult", _present(F.col("isAdult")) & ~F.col("isAdult").isin("0", "1")),
-        ("bad_start_year", _present(F.col("startYear")) & ~F.col("startYear").rlike(r"^[0-9]{4}$")),
-        ("bad_end_year", _present(F.col("endYear")) & ~F.col("endYear").rlike(r"^[0-9]{4}$")),
-        ("bad_runtime", _present(F.col("runtimeMinutes")) & ~F.col("runtimeMinutes").rlike(r"^[0-9]+$")),
+        ("bad_start_year", _present(F.col("startYear")) & ~F.col("startYear").rlike(r"^[0-9]{4}\z")),
+        ("bad_end_year", _present(F.col("endYear")) & ~F.col("endYear").rlike(r"^[0-9]{4}\z")),
+        ("bad_runtime", _present(F.col("runtimeMinutes")) & ~F.col("runtimeMinutes").rlike(r"^[0-9]+\z")),
         ("bad_genre", _present(F.col("genres")) & unknown_genre),
     ]
     reason = F.lit(None).cast("string")
@@ -234,7 +234,7 @@ def year_parse_failures(title_basics: DataFrame, name_basics: DataFrame) -> Data
         for column in columns:
             v = F.col(column)
             parts.append(
-                df.where(_present(v) & parse_int(v).isNull())
+                df.where(_present(v) & ~is_integer_text(v))
                 .groupBy(v.alias("value"))
                 .agg(F.count(F.lit(1)).alias("occurrences"))
                 .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "occurrences")

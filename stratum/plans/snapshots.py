@@ -15,7 +15,7 @@ from stratum.functions.cleaning import qcol
 from stratum.plans.film import processed_titles
 from stratum.session import IterationStore
 from stratum.sources.snapshot import snapshot_job
-from stratum.sources.tables import write_changed_buckets
+from stratum.sources.tables import read_table, staged_overwrite
 
 OLD, NEW = 1, 2
 
@@ -102,19 +102,21 @@ def upsert_processed_titles(title_basics: DataFrame, title_basics_next: DataFram
     return merge_snapshot(target, source, "title_id")
 
 
-def apply_title_upsert(spark: SparkSession, table_path: str, next_dump: DataFrame, buckets: int = 64) -> DataFrame:
+def apply_title_upsert(spark: SparkSession, table_path: str, next_dump: DataFrame) -> DataFrame:
     """Merge a new raw title dump into the stored processed titles table at ``table_path``.
 
-    The stored table is bucketed by a hash of ``title_id``; only buckets holding an
-    inserted, updated or deleted title are rewritten, so a repeated merge rewrites nothing.
-    Returns the merge result (rows with their action).
+    The merged table replaces the stored one through a staged overwrite, whatever layout the
+    stored one had; a merge that changes nothing writes nothing.  Monthly dumps touch a few
+    percent of all titles, spread over every part of the table, so rewriting parts of it
+    would save nothing.  Returns the merge result (rows with their action).
     """
-    store = IterationStore(spark, "title-upsert")
-    current = spark.read.parquet(table_path).drop("bucket")
-    # the merge result must not depend on the files it is about to replace
-    merged = store.pin(merge_snapshot(current, processed_titles(next_dump).distinct(), "title_id"), keep_previous=True)
-    current_keys = store.pin(current.select("title_id").distinct(), keep_previous=True)
-    write_changed_buckets(spark, merged, current_keys, table_path, "title_id", buckets)
+    current = read_table(spark, table_path).drop("bucket")
+    merged = merge_snapshot(current, processed_titles(next_dump).distinct(), "title_id")
+    # the result must not depend on the files it is about to replace
+    merged = IterationStore(spark, "title-upsert").pin(merged)
+    kept = merged.where(F.col("action") == "unchanged").count()
+    if kept < merged.count() or kept < current.distinct().count():
+        staged_overwrite(merged.drop("action"), table_path)
     return merged
 
 

@@ -7,6 +7,7 @@ the old column list).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def stored_tables(spark: SparkSession, root: str, layer: str) -> list[str]:
     names = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith(("_", ".")) and "__" not in name:
+        if status.isDirectory() and not name.startswith(("_", ".")) and not re.search(r"\.__(staging|replaced)-", name):
             names.append(name)
     return sorted(names)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.session import join_path
 
@@ -84,55 +83,3 @@ def staged_overwrite(df: DataFrame, path: str) -> DataFrame:
     if had_old:
         fs.delete(replaced_p, True)
     return spark.read.parquet(target)
-
-
-def bucket_of(key: str, buckets: int):
-    """Stable bucket number of a key column, for tables stored in hash buckets."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store ``df`` partitioned into ``buckets`` hash buckets of ``key`` (column ``bucket``)."""
-    (
-        df.withColumn("bucket", bucket_of(key, buckets))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .option("compression", "snappy")
-        .parquet(normalize_path(path))
-    )
-
-
-def write_changed_buckets(
-    spark: SparkSession, merged: DataFrame, current: DataFrame, path: str, key: str, buckets: int
-) -> int:
-    """Rewrite only the buckets of ``path`` that hold an inserted, updated or deleted key.
-
-    ``merged`` carries an ``action`` column (``inserted``, ``updated``, ``unchanged``); keys
-    of ``current`` missing from ``merged`` were deleted.  Neither may be computed lazily from
-    the files at ``path``: they are being replaced.  Buckets are replaced with dynamic
-    partition overwrite.  When a changed bucket ends up empty the whole table is replaced
-    through ``staged_overwrite`` instead.  Returns the number of buckets rewritten.
-    """
-    rows = merged.drop("action")
-    touched = merged.where(F.col("action") != "unchanged").select(bucket_of(key, buckets).alias("bucket"))
-    deleted = current.select(key).join(merged.select(key), current[key].eqNullSafe(merged[key]), "left_anti")
-    changed = touched.unionByName(deleted.select(bucket_of(key, buckets).alias("bucket"))).distinct()
-    # pin the (at most ``buckets`` rows) bucket list so the write never re-reads the table
-    changed = spark.createDataFrame([(r.bucket,) for r in changed.collect()], "bucket int")
-    n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    new_rows = rows.withColumn("bucket", bucket_of(key, buckets)).join(changed, "bucket", "left_semi")
-    filled = new_rows.select("bucket").distinct().count()
-    if filled < n_changed:
-        staged_overwrite(rows.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket"), path)
-        return buckets
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        new_rows.write.mode("overwrite").partitionBy("bucket").option("compression", "snappy").parquet(
-            normalize_path(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return n_changed

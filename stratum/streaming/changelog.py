@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +58,9 @@ def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], schema: s
     path = normalize_path(sink)
     try:
         log = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))

@@ -10,25 +10,43 @@ from pyspark.sql import functions as F
 from stratum.plans import catalogue, quality, snapshots
 from stratum.plans.film import processed_titles
 from stratum.sources.snapshot import read_snapshot_table
-from stratum.sources.tables import write_bucketed
+from stratum.sources.tables import write_table
 from tests.conftest import assert_same_bag, rows_of, sf_dir
 
 
-def test_title_upsert_rewrites_only_changed_buckets(spark, scratch_dir):
-    folder = sf_dir("sf0.01")
-    old = read_snapshot_table(spark, folder, "title_basics")
-    new = read_snapshot_table(spark, folder, "title_basics_next")
+def _files(folder):
+    return {f for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_title_upsert_keeps_every_title(spark, scratch_dir, buckets):
+    """Whatever layout the stored table had, the merge leaves exactly next month's titles."""
+    new = read_snapshot_table(spark, sf_dir("sf0.001"), "title_basics_next")
+    old = processed_titles(read_snapshot_table(spark, sf_dir("sf0.001"), "title_basics")).distinct()
     table = os.path.join(scratch_dir, "processed", "title_basics")
-    write_bucketed(processed_titles(old).distinct(), table, "title_id", 16)
-    merged = snapshots.apply_title_upsert(spark, table, new, buckets=16)
-    assert {r.action for r in merged.select("action").distinct().collect()} <= {"inserted", "updated", "unchanged"}
-    stored = spark.read.parquet(table).drop("bucket")
-    assert_same_bag(rows_of(stored), rows_of(processed_titles(new).distinct()))
-    before = {f for _, _, files in os.walk(table) for f in files if f.endswith(".parquet")}
-    again = snapshots.apply_title_upsert(spark, table, new, buckets=16)
+    if buckets:
+        bucketed = old.withColumn("bucket", F.pmod(F.xxhash64("title_id"), F.lit(buckets)))
+        bucketed.write.partitionBy("bucket").parquet(table)
+    else:
+        write_table(old, table)
+    merged = snapshots.apply_title_upsert(spark, table, new)
+    expected = rows_of(processed_titles(new).distinct())
+    assert_same_bag(rows_of(merged.drop("action")), expected)
+    assert_same_bag(rows_of(spark.read.parquet(table)), expected)
+    before = _files(table)
+    again = snapshots.apply_title_upsert(spark, table, new)
     assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}
-    after = {f for _, _, files in os.walk(table) for f in files if f.endswith(".parquet")}
-    assert before == after
+    assert _files(table) == before
+
+
+def test_title_upsert_after_deletions(spark, scratch_dir):
+    dump = read_snapshot_table(spark, sf_dir("sf0.001"), "title_basics")
+    table = os.path.join(scratch_dir, "titles")
+    write_table(processed_titles(dump).distinct(), table)
+    fewer = dump.where(F.pmod(F.xxhash64("tconst"), F.lit(4)) != 1)
+    for step in (fewer, fewer.withColumn("primaryTitle", F.upper("primaryTitle"))):
+        snapshots.apply_title_upsert(spark, table, step)
+        assert_same_bag(rows_of(spark.read.parquet(table)), rows_of(processed_titles(step).distinct()))
 
 
 def test_quarantine_splits_rows(spark, scratch_dir):

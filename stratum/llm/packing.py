@@ -12,13 +12,14 @@ import functools
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,37 @@ from stratum.session import IterationStore
 #: Unicode white space; a token never runs from other text into it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 INNER = re.compile(f"[^{SPACE}](?s:.*[^{SPACE}])?")
+#: How byte-level vocabularies split text into words, numbers, marks and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose token ids a Python worker remembers, and the longest word worth remembering.
 MEMORY, LONGEST = 800_000, 48
 
 
+#: The first character after the Latin letters.
+LATIN_END = "\u0250"
+
+
+def vocabulary_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Visible Latin-1 characters stand for their own byte; the others are numbered from 256.
+    """
+    visible = {b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class Memory(dict):
+    """Token ids by word; a word looked up for the first time is noted in ``new``."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> None:
+        self.new.append(word)
+        self[word] = None
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers, remembering frequent words.
 
@@ -41,6 +69,9 @@ class WordTokenizer:
     text, as long as no other white space touches that space.  So each text is cut at its
     single spaces and only words not seen before go through the tokenizer, many at a time;
     texts with other runs of white space are tokenised whole.
+
+    Words in Latin letters, the bulk of all new ones, take a faster encoder built from the same
+    vocabulary, whose numbers are also the ranks of its merges.
     """
 
     def __init__(self, path: str):
@@ -49,40 +80,45 @@ class WordTokenizer:
         self.model.encode_special_tokens = True
         vocabulary = self.model.get_vocab()
         self.width = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        byte_of = vocabulary_bytes()
+        special = self.model.get_added_tokens_decoder()
+        ranks = {}
         for token, number in vocabulary.items():
             self.width[number] = len(token)  # one character stands for one byte
-        self.known: dict[str, bytes] = {}
+            if number not in special:
+                ranks[bytes(byte_of[c] for c in token)] = number
+        self.latin = tiktoken.Encoding("latin", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.known = Memory()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.split(" ") for t in texts]
-        heads = [w[0] for w in words]
-        ids = [list(map(self.known.get, w)) for w in words]
-        new = {w for ws, found in zip(words, ids) if None in found for w, i in zip(ws, found) if i is None}
-        learnt = self._encode_words([w for w in new if INNER.fullmatch(w)])
-        if len(self.known) + len(learnt) > MEMORY:
+        if len(self.known) > MEMORY:
             self.known.clear()
-        self.known.update((w, i) for w, i in learnt.items() if len(w) <= LONGEST)
+        words, ids_of = [t.split(" ") for t in texts], self.known.__getitem__
+        for ws in words:
+            deque(map(ids_of, ws), maxlen=0)
+        new, self.known.new = self.known.new, []
+        inner = [w for w in new if INNER.fullmatch(w)]
+        for latin in (True, False):
+            self.known.update(self._encode_words([w for w in inner if (max(w) < LATIN_END) == latin], latin))
         out = []
-        for text, head, ws, found in zip(texts, heads, words, ids):
-            if None in found[1:]:
-                found = [i if i is not None else learnt.get(w) for w, i in zip(ws, found)]
-            if None in found[1:] or not INNER.fullmatch(head):
-                out.append(self._encode_whole(text))
-            else:
-                out.append(b"".join([self._encode_whole(head), *found[1:]]))
+        for text, ws in zip(texts, words):
+            ids = [self._encode_whole(ws[0]), *map(ids_of, ws[1:])]
+            out.append(self._encode_whole(text) if None in ids or ws[0] and not INNER.fullmatch(ws[0]) else b"".join(ids))
+        for w in new:
+            if len(w) > LONGEST:
+                del self.known[w]
         return out
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: list[str], latin: bool) -> dict[str, bytes]:
         """Ids of each word with a space before it, from one run over all of them."""
         if not words:
             return {}
-        batch = [" " + " ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
-        ids = np.concatenate(
-            [np.array(e.ids, dtype="<u4") for e in self.model.encode_batch_fast(batch, add_special_tokens=False)]
-        )
+        line = " " + " ".join(words)
+        found = self.latin.encode_ordinary(line) if latin else self.model.encode(line, add_special_tokens=False).ids
+        ids = np.array(found, dtype="<u4")
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         cuts = [0, *(4 * (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1)).tolist()]
         data = ids.tobytes()

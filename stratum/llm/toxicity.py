@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.common import calibrate, is_held_out, labelled_sample, read_table, text_slices, words_of
+from stratum.session import IterationStore
 
 #: Labelled documents that the model learns from at most, and tokens that it keeps at most.
 SAMPLE, VOCABULARY = 20_000, 50_000
 #: Weight of the prior in tokens, least log-odds and z-score of a kept token, cost of a word.
 PRIOR, LEAST_ODDS, LEAST_Z, DRIFT = 1000.0, 3.0, 4.0, 0.2
+#: Toxic occurrences that a token needs to be considered.
+LEAST_COUNT = 3
 #: Lengths in bytes of the word beginnings that are tokens.
 STEMS = range(4, 10)
 
@@ -75,14 +78,17 @@ class ToxicityModel:
     slope: float
     offset: float
 
-    def surprise(self, text: bytes) -> tuple[float, list[tuple[int, int, float]]]:
-        """Summed surprise (minus log of the expected count) of the document's segments."""
+    def hits(self, text: bytes) -> tuple[int, list[tuple[int, float]]]:
+        """Number of words, and position and weight of those that speak for toxicity."""
         words = words_of(text)
         heads, first = self.heads, STEMS[0]
-        hits = [(i, weight) for i, w in enumerate(words) if w[:first] in heads and (weight := self.weight(w))]
+        return len(words), [(i, weight) for i, w in enumerate(words) if w[:first] in heads and (weight := self.weight(w))]
+
+    def surprise(self, n_words: int, hits: list[tuple[int, float]]) -> tuple[float, list[tuple[int, int, float]]]:
+        """Summed surprise (minus log of the expected count) of the document's segments."""
         if not hits:
             return 0.0, []
-        room = math.log(len(words))
+        room = math.log(n_words)
         found = [(a, b, self.decay * s - room) for a, b, s in segments(hits, DRIFT)]
         significant = [x for x in found if x[2] > 0]
         return sum(x[2] for x in significant), significant
@@ -96,15 +102,14 @@ class ToxicityModel:
         return 1.0 / (1.0 + math.exp(min(700.0, -(self.slope * surprise + self.offset))))
 
 
-def token_weights(toxic: Counter, other: Counter) -> dict[bytes, float]:
+def token_weights(counts: list[tuple[bytes, int, int]], n_toxic: int, n_other: int) -> dict[bytes, float]:
     """Log-odds with a Dirichlet prior of one plus a share of the tokens' overall frequency.
 
-    Only tokens that clearly speak for toxicity are kept, the most significant first.
+    ``counts`` gives each token's count in toxic and in other documents.  Only tokens that
+    clearly speak for toxicity are kept, the most significant first.
     """
-    n_toxic, n_other = sum(toxic.values()), sum(other.values())
     found = []
-    for token, a in toxic.items():
-        b = other[token]
+    for token, a, b in counts:
         prior = 1 + PRIOR * (a + b) / (n_toxic + n_other)
         odds = math.log((a + prior) / (n_toxic + PRIOR - a - prior)) - math.log(
             (b + prior) / (n_other + PRIOR - b - prior)
@@ -115,6 +120,19 @@ def token_weights(toxic: Counter, other: Counter) -> dict[bytes, float]:
     return {token: odds for _, token, odds in sorted(found)[:VOCABULARY]}
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token counts by label, words counting once per document; the empty token has the totals."""
+    for batch in text_slices(batches, "body"):
+        counts = (Counter(), Counter())
+        for body, label in zip(batch.column("body").to_pylist(), batch.column("label").to_pylist()):
+            for word in set(words_of(body)):
+                counts[label == 1].update(tokens_of(word))
+        other, toxic = counts
+        rows = [(t, toxic[t], other[t]) for t in toxic.keys() | other.keys()]
+        rows.append((b"", toxic.total(), other.total()))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["token", "toxic", "other"])
+
+
 def extreme_value_decay(scores: Counter) -> float:
     """The positive root of E[exp(decay * score)] = 1 over the word scores of harmless text.
 
@@ -133,27 +151,35 @@ def extreme_value_decay(scores: Counter) -> float:
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Learn from at most ``SAMPLE`` labelled documents that are not held out.
 
-    Words count once per document and exact copies once in all, so a copied document cannot
-    make its own words look toxic.
+    Exact copies count once, so a copied document cannot make its own words look toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", SAMPLE, key, text)
-    counts = (Counter(), Counter())
-    texts: dict[int, tuple[bytes, int]] = {}
-    for row in sample.select("body", "label").toLocalIterator():
-        body = row["body"].encode()
-        if hash(body) not in texts:
-            for word in set(words_of(body)):
-                counts[0 if row["label"] == 1 else 1].update(tokens_of(word))
-            texts[hash(body)] = (body, int(row["label"] == 1))
-    weights = token_weights(*counts) if counts[0] and counts[1] else {}
+    sample = sample.groupBy(F.xxhash64("body")).agg(F.first("body").cast("binary").alias("body"), F.max("label").cast("int").alias("label"))
+    sample = IterationStore(docs.sparkSession, "toxicity-sample").pin(sample.select("body", "label"))
+    counts = sample.mapInArrow(_count_tokens, "token binary, toxic long, other long")
+    counts = counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    found = [(bytes(t), a, b) for t, a, b in counts.where((F.col("toxic") >= LEAST_COUNT) | (F.length("token") == 0)).toLocalIterator()]
+    n_toxic, n_other = next(((a, b) for t, a, b in found if not t), (0, 0))
+    weights = token_weights([x for x in found if x[0]], n_toxic, n_other) if n_toxic and n_other else {}
     ranks = {t: i for i, t in enumerate(weights)}
     model = ToxicityModel(weights, ranks, frozenset(t.rstrip()[: STEMS[0]] for t in weights), 1.0, 1.0, -3.0)
     if not weights:
         return model
-    harmless = Counter(model.weight(w) for body, toxic in texts.values() if not toxic for w in words_of(body))
+
+    def find_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "body"):
+            rows = [model.hits(t) for t in batch.column("body").to_pylist()]
+            columns = [[n for n, _ in rows], [[i for i, _ in h] for _, h in rows], [[w for _, w in h] for _, h in rows]]
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, columns, kinds)], ["label", "n", "places", "weights"])
+
+    hits = sample.mapInArrow(find_hits, "label int, n long, places array<long>, weights array<double>")
+    rows = [(y, n, list(zip(places, ws))) for y, n, places, ws in hits.toLocalIterator()]
+    harmless = Counter(w for y, _, found in rows if not y for _, w in found)
+    harmless[0.0] = sum(n - len(found) for y, n, found in rows if not y)
     model = replace(model, decay=extreme_value_decay(harmless))
-    x = np.array([model.surprise(body)[0] for body, _ in texts.values()])
-    slope, offset = calibrate(x, np.array([y for _, y in texts.values()], dtype=float))
+    x = np.array([model.surprise(n, found)[0] for _, n, found in rows])
+    slope, offset = calibrate(x, np.array([float(y == 1) for y, _, _ in rows]))
     return replace(model, slope=slope, offset=offset)
 
 
@@ -169,7 +195,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            found = [shared.value.surprise(t or b"") for t in batch.column("body").to_pylist()]
+            found = [shared.value.surprise(*shared.value.hits(t or b"")) for t in batch.column("body").to_pylist()]
             scores = pa.array([shared.value.score(s) for s, _ in found], pa.float64())
             spans = pa.array([[dict(zip(passage.names, p)) for p in ps] for _, ps in found], pa.list_(passage))
             yield pa.RecordBatch.from_arrays([batch.column("key"), scores, spans], ["key", "score", "passages"])

@@ -269,21 +269,27 @@ def age_at_credit(principals: DataFrame, title_basics: DataFrame, name_basics: D
     )
     c = null_sentinels(principals.select("nconst", "tconst", "category"))
     triples = c.where(F.col("nconst").isNotNull() & F.col("tconst").isNotNull()).distinct()
-    aged = (
+    # counted per year first, so that the join by person meets few rows of even the busiest one
+    yearly = (
         triples.join(title_years(title_basics), "tconst")
-        .join(births, "nconst")
+        .groupBy("nconst", "category", "year")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    aged = (
+        yearly.join(births, "nconst")
         .select(
             decade_of(F.col("year")).alias("decade"),
             "category",
             (F.col("year") - F.col("birth")).alias("age"),
+            "k",
         )
         .where(F.col("age").between(0, 120))
     )
     return aged.groupBy("decade", "category").agg(
-        F.count(F.lit(1)).alias("credits"),
+        F.sum("k").alias("credits"),
         F.min("age").alias("min_age"),
         F.max("age").alias("max_age"),
-        F.avg("age").alias("avg_age"),
+        (F.sum(F.col("age") * F.col("k")) / F.sum("k")).alias("avg_age"),
     )
 
 

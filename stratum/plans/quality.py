@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.cleaning import NULL_TOKENS, is_integer_text, null_sentinels, qcol, split_list
+from stratum.operators.skew import join_lookup
 from stratum.sources.snapshot import read_snapshot_table, snapshot_job
 
 # Dumps covered by the repeated-row and sentinel profiles, in report order.
@@ -145,7 +146,7 @@ def orphan_credits(principals: DataFrame, title_basics: DataFrame, name_basics:
         null_sentinels(name_basics.select("nconst")).where(F.col("nconst").isNotNull()).distinct()
         .withColumn("_p", F.lit(True))
     )
-    flagged = c.join(titles, "tconst", "left").join(people, "nconst", "left").select(
+    flagged = join_lookup(c, people, "nconst", "left").join(titles, "tconst", "left").select(
         "tconst",
         "ordering",
         "nconst",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stratum.llm.common import read_table
 from stratum.session import IterationStore
 
-SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Measures with an adaptive upper limit, and the spread that each is granted at least.
 LIMITED = {"symbol_rate": 0.05, "long_words": 2.0, "duplicate_lines": 0.3, "repeated_words": 0.2, "capitals": 0.1}
@@ -23,13 +22,37 @@ FENCE = 3.0
 LEAST_GROUP = 50
 
 
-def _window_hashes(words: Column, n: Column) -> Column:
-    """(h, i) of the 3-word windows of the array ``words``, sorted by hash, then start."""
-    at = F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
-    )
-    return F.when(n > 3, F.array_sort(at))
+def _window_keys(words: Column, n: Column, bits: Column) -> Column:
+    """The 3-word windows of the array ``words`` in the order of their hashes.
+
+    Each is one number, a hash over the window's start in the lowest ``bits`` bits.  Numbers sort
+    many times faster than pairs of hash and start.
+    """
+    def key(i: Column) -> Column:
+        h = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))
+
+    return F.when(n > 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), key)))
+
+
+def _repeated_starts(words: Column, keys: Column, bits: Column) -> Column:
+    """The starts, in order, of all windows that occur twice or more; null if there are none."""
+    start = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def close(x: Column, y: Column) -> Column:
+        return F.call_function("shiftright", x.bitwiseXOR(y), bits) == 0
+
+    def same(x: Column, y: Column) -> Column:
+        i, j = (k.bitwiseAND(start).cast("int") for k in (x, y))
+        alike = close(x, y)
+        for k in range(3):
+            alike = alike & (F.get(words, i + k) == F.get(words, j + k))
+        return alike
+
+    # most documents have no equal hashes, so their words needn't be compared
+    met = F.size(F.filter(keys, lambda x, at: close(x, F.get(keys, at + 1)))) > 0
+    twice = F.filter(keys, lambda x, at: same(x, F.get(keys, at + 1)) | same(x, F.get(keys, at - 1)))
+    return F.when(met, F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(start).cast("int"))))
 
 
 def measure(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
@@ -37,29 +60,28 @@ def measure(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
 
     ``doc`` is the input row, with the columns ``carry`` names.  Words are runs of characters other than
     ASCII white space; null text has none.  Repeated windows are found by sorting the windows'
-    64-bit hashes within the document, so time stays near-linear in its length.
+    hashes within the document, so time stays near-linear in its length.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry)).alias("doc"), body.alias("t"))
     rows = rows.select(
-        "doc", "t",
-        F.filter(F.split("t", r"[ \t-\r]+"), lambda w: w != "").alias("w"),
-        F.filter(F.split("t", "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0).alias("lines"),
+        "doc",
+        F.array_remove(F.split("t", r"[ \t-\r]+"), "").alias("w"),
+        F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("lines"),
+        # one pass leaves the few characters that the next step tells apart
+        F.regexp_replace("t", r"[^\p{Lu}#*$%&|<>]+", "").alias("marks"),
     )
     rows = rows.select(
         "doc", "w", F.size("w").alias("n"),
-        F.length(F.translate("t", SPACE, "")).alias("word_chars"),
-        (F.length("t") - F.length(F.translate("t", SYMBOLS, ""))).alias("n_symbols"),
+        F.length(F.array_join("w", "")).alias("word_chars"),
+        (F.length("marks") - F.length(F.translate("marks", SYMBOLS, ""))).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
-        F.length(F.regexp_replace("t", r"[^\p{Lu}]+", "")).alias("n_capitals"),
-    )
-    rows = rows.withColumn("s", _window_hashes(F.col("w"), F.col("n"))).drop("w")
-    s = F.col("s")
-    twice = F.filter(
-        s, lambda x, i: x["h"].eqNullSafe(F.get(s, i - 1)["h"]) | x["h"].eqNullSafe(F.get(s, i + 1)["h"])
+        F.length(F.translate("marks", SYMBOLS, "")).alias("n_capitals"),
     )
-    rows = rows.withColumn("starts", F.array_sort(F.transform(twice, lambda x: x["i"]))).drop("s")
+    bits = F.length(F.bin("n"))
+    rows = rows.withColumn("bits", bits).withColumn("keys", _window_keys(F.col("w"), F.col("n"), F.col("bits")))
+    rows = rows.withColumn("starts", _repeated_starts(F.col("w"), F.col("keys"), F.col("bits"))).drop("w", "keys", "bits")
     covered = F.aggregate(
         "starts",
         F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),

@@ -28,11 +28,11 @@ def test_genre_classifier_beats_commonest_genre(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_runtime_regression_beats_type_median(spark, scale):
+def test_runtime_regression_is_no_worse_than_type_median(spark, scale):
     def read(table):
         return read_snapshot_table(spark, sf_dir(scale), table)
 
-    report = learning.evaluate_runtime_regression(read("title_basics"), read("principals")).first()
+    report = learning.evaluate_runtime_regression(read("title_basics")).first()
     assert report.holdout_titles > 0
     assert report.mae <= report.baseline_mae, report
     predicted = learning.runtime_regression_job(spark, sf_dir(scale)).collect()
@@ -53,3 +53,14 @@ def test_stratified_sample_sizes_and_reproducibility(spark, scale):
         assert drawn[kind] == max(1, int(m / 100 + 0.5)), kind
     members = {(r.tconst, r.titleType) for r in pop}
     assert {(r.tconst, r.title_type) for r in got} <= members
+
+
+def test_runtimes_are_medians_of_the_type(spark):
+    """Worked by hand: films have 90 and 100 minutes, shorts 10; the median of all is 90."""
+    rows = [
+        ("t1", "movie", "90"), ("t2", "movie", "100"), ("t2", "movie", "300"), ("t3", "movie", "\\N"),
+        ("t4", "movie", "1441"), ("t5", "short", "10"), ("t6", "short", "none"), ("t7", "tvPilot", None),
+    ]
+    titles = spark.createDataFrame(rows, "tconst string, titleType string, runtimeMinutes string")
+    found = {r.tconst: r.predicted_minutes for r in learning.runtime_regression(titles).collect()}
+    assert found == {"t3": 95.0, "t4": 95.0, "t6": 10.0, "t7": 90.0}

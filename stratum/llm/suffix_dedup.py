@@ -66,6 +66,21 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[shift + np.arange(len(shift))]
 
 
+def piece_hashes(whole: np.ndarray, at: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hash of all bytes of each piece, from the hashes ``whole`` of the strings at each position.
+
+    Every ``WIDTH``-th string and the last one together cover a piece of any length.
+    """
+    blocks = -(-count // WIDTH)
+    first = np.cumsum(blocks) - blocks
+    within = np.arange(blocks.sum()) - np.repeat(first, blocks)
+    parts = whole[np.repeat(at, blocks) + within * WIDTH]
+    powers = np.cumprod(np.full(int(blocks.max(initial=1)), PRIME))
+    covered = np.add.reduceat((parts ^ (parts >> np.uint64(29))) * MIX * powers[within], first) if len(at) else parts
+    mixed = (covered ^ (covered >> np.uint64(32))) * MIX
+    return mixed ^ (whole[at + count - 1] + count.astype(np.uint64)) * PRIME
+
+
 def cut_pieces(texts: list[bytes]) -> dict[str, np.ndarray]:
     """Pieces of all texts: owner, start, count of strings in it, anchor hash and content hash."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -90,10 +105,7 @@ def cut_pieces(texts: list[bytes]) -> dict[str, np.ndarray]:
     count = np.diff(np.r_[at, len(lowest)])
     at, count = at[valid[at]], count[valid[at]]
     owner = np.searchsorted(ends, at, "right")
-    whole = rolling_hashes(data, WIDTH)
-    content = (whole[at] * MIX) ^ (whole[at + count - 1] + count.astype(np.uint64)) * PRIME
-    # the first and last string cover a piece whole only up to twice the width
-    content[count > WIDTH] = (np.arange(len(at), dtype=np.uint64) * MIX)[count > WIDTH]
+    content = piece_hashes(rolling_hashes(data, WIDTH), at, count)
     return {"owner": owner, "start": at - (ends - lengths)[owner], "count": count, "at": at, "anchor": lowest[at], "content": content, "data": data}
 
 

@@ -113,6 +113,21 @@ def test_repeated_passages_of_periodic_texts(spark):
         assert tuple(found[doc_id])[1:5] == expected
 
 
+def test_long_pieces_are_equal_only_with_equal_bytes(spark):
+    """Texts around long separators have the same anchor and place in the text, but differ."""
+    r = random.Random(5)
+    own = ["".join(r.choices("abcdefghij ", k=400)) for _ in range(40)]
+    rows = [(i, t[:200] + "=" * 150 + t[200:]) for i, t in enumerate(own)]
+    contents = [
+        {int(c) for c, n in zip(p["content"], p["count"]) if n > suffix_dedup.WIDTH}
+        for p in (suffix_dedup.cut_pieces([t.encode()]) for t in (rows[0][1], "x" + rows[0][1], rows[1][1]))
+    ]
+    assert contents[0] and contents[0] == contents[1] and not contents[0] & contents[2]
+    found = by_id(suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)))
+    for doc_id, expected in plain_removal([(i, t.encode()) for i, t in rows]):
+        assert tuple(found[doc_id])[1:5] == expected
+
+
 # SimHash
 
 

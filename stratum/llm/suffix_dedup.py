@@ -11,6 +11,10 @@ among the short strings inside.  Only hashes of all pieces are exchanged.  Piece
 documents share whole are settled by them, in the task that reads them and again in the shard,
 so a passage that very many documents repeat never gathers all of them in one place.  The text
 of a piece is fetched and sorted only where others have the same anchor but differ.
+
+An anchor with very many different pieces, such as the end of a footer that text of their own
+follows, would gather them all in one shard.  Its pieces are split into their strings instead,
+which meet by their own hash, one per task and string.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ from stratum.session import IterationStore
 WIDTH, ANCHOR = 50, 20
 #: Text that one task cuts at a time, and text whose pieces meet in one shard.
 CUT_BYTES, SHARD_BYTES = 4 << 20, 8 << 20
+#: Different pieces with one anchor that a task sends to its shard, and text of one anchor that a shard sorts.
+ANCHOR_PIECES, ANCHOR_BYTES = 64, 1 << 20
+#: What becomes of a piece: compared, gone, split into strings, or compared and its anchor's pieces split.
+OPEN, GONE, SPLIT, FREQUENT = range(4)
 PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -117,6 +125,16 @@ def settle(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return ids > least[group]
 
 
+def piece_states(anchor: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """State of each piece; of a frequent anchor's pieces only one is sent to the anchor's shard."""
+    state = np.where(settled, GONE, OPEN).astype(np.uint8)
+    left = np.flatnonzero(~settled)
+    _, first, group, n = np.unique(anchor[left], return_index=True, return_inverse=True, return_counts=True)
+    state[left[n[group] > ANCHOR_PIECES]] = SPLIT
+    state[left[first[n > ANCHOR_PIECES]]] = FREQUENT
+    return state
+
+
 def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed byte planes."""
     planes = [(a.dtype.str, a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays]
@@ -139,16 +157,19 @@ def route(shards: int):
         for batch in text_slices(batches, "body", CUT_BYTES):
             p = cut_pieces(batch.column("body").to_pylist())
             ids, prints = batch.column("id").to_numpy(), batch.column("print").to_numpy()
-            settled = settle(p["content"], ids[p["owner"]])
-            shard = (p["anchor"] % np.uint64(shards)).astype(np.int64)
+            own = ids[p["owner"]]
+            state = piece_states(p["anchor"], settle(p["content"], own))
+            compared = (state == OPEN) | (state == FREQUENT)
+            # what needs no comparison here goes by document, so no passage gathers its copies
+            shard = np.where(compared, (p["anchor"] % np.uint64(shards)).astype(np.int64), own % shards)
             anchor = ((p["anchor"] // np.uint64(shards)) & np.uint64(0xFFFFFF)).astype(np.uint32)
             order = np.argsort(shard, kind="stable")
             rows = []
             for part in _runs(order, shard):
                 owners, owner = np.unique(p["owner"][part], return_inverse=True)
-                columns = [p["start"][part].astype(np.uint32), p["count"][part].astype(np.uint32), settled[part].astype(np.uint8)]
-                open_ = part[~settled[part]]
-                columns += [anchor[open_], p["content"][open_] >> np.uint64(24)]
+                columns = [p["start"][part].astype(np.uint32), p["count"][part].astype(np.uint32), state[part]]
+                open_ = part[compared[part]]
+                columns += [anchor[open_], p["content"][open_]]
                 rows.append((int(shard[part[0]]), _pack(ids[owners], prints[owners], owner.astype(np.uint32), *columns)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "pieces"])
@@ -173,13 +194,16 @@ def match_shard(table: pa.Table) -> pa.Table:
     """(id, print, spans, wanted): bytes that go, and pieces whose text must be compared.
 
     A piece is wanted if others have its anchor, in different documents and with different
-    content, and no smaller id has the same content.
+    content, and no smaller id has the same content.  Wanted pieces of frequent anchors have a
+    negative key.
     """
     shard = table.column("shard")[0].as_py()
-    ids, prints, owner, start, count, settled, anchor, content = _joined(table)
+    ids, prints, owner, start, count, state, anchor, content = _joined(table)
     start, count = start.astype(np.int64), count.astype(np.int64)
-    gone = [(owner[settled == 1], start[settled == 1], (start + count)[settled == 1] + WIDTH - 1)]
-    owner, start, count = (x[settled == 0] for x in (owner, start, count))
+    gone = [(owner[state == GONE], start[state == GONE], (start + count)[state == GONE] + WIDTH - 1)]
+    split = [x[state == SPLIT] for x in (owner, start, count)]
+    compared = (state == OPEN) | (state == FREQUENT)
+    owner, start, count, state = (x[compared] for x in (owner, start, count, state))
     own = ids[owner]
     order = np.lexsort((own, content, anchor))
     new_anchor = np.r_[True, np.diff(anchor[order].astype(np.int64)) != 0][: len(order)]
@@ -190,9 +214,13 @@ def match_shard(table: pa.Table) -> pa.Table:
     contents = np.bincount(of_anchor, new_content)
     begins = np.flatnonzero(new_anchor)
     several = np.minimum.reduceat(own[order], begins) < np.maximum.reduceat(own[order], begins) if len(order) else contents > 0
-    wanted = order[~later & ((contents > 1) & several)[of_anchor]] if len(order) else order
-    key = (np.int64(shard) << 24) | anchor[wanted].astype(np.int64)
-    return _by_document(ids, prints, gone, (owner[wanted], start[wanted], count[wanted], key))
+    marked = np.bincount(of_anchor, state[order] == FREQUENT) > 0
+    chosen = ~later & (((contents > 1) & several) | marked)[of_anchor]
+    frequent = marked | (np.bincount(of_anchor, (count[order] + WIDTH - 1) * chosen) > ANCHOR_BYTES)
+    wanted = order[chosen]
+    key = np.where(frequent[of_anchor[chosen]], -1, (np.int64(shard) << 24) | anchor[wanted].astype(np.int64))
+    columns = zip(split, (owner[wanted], start[wanted], count[wanted]))
+    return _by_document(ids, prints, gone, (*map(np.concatenate, columns), np.r_[np.full(len(split[0]), -1), key]))
 
 
 def _by_document(ids: np.ndarray, prints: np.ndarray, gone: list[tuple], wanted: tuple | None = None) -> pa.Table:
@@ -212,7 +240,7 @@ def _by_document(ids: np.ndarray, prints: np.ndarray, gone: list[tuple], wanted:
 
 
 def fetch(shards: int):
-    """Send the text of wanted pieces to the shard of their anchor."""
+    """Send the text of wanted pieces to the shard of their anchor, or their strings' hashes to shards of their own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body", CUT_BYTES):
@@ -227,7 +255,11 @@ def fetch(shards: int):
             data = np.frombuffer(b"".join(texts), dtype=np.uint8)
             ids, prints = batch.column("id").to_numpy(), batch.column("print").to_numpy()
             shard, rows = anchor % shards, []
-            for part in _runs(np.argsort(shard, kind="stable"), shard):
+            split = anchor < 0
+            if split.any():
+                rows = string_rows(data, bases[owner[split]], start[split], count[split], owner[split], ids, prints, shards)
+            whole = np.flatnonzero(~split)
+            for part in _runs(whole[np.argsort(shard[whole], kind="stable")], shard):
                 owners, own = np.unique(owner[part], return_inverse=True)
                 text = gather(data, bases[owner[part]] + start[part], count[part] + WIDTH - 1)
                 blob = _pack(ids[owners], prints[owners], own.astype(np.uint32), start[part], count[part], anchor[part], text)
@@ -237,6 +269,44 @@ def fetch(shards: int):
     return cut
 
 
+def string_rows(
+    data: np.ndarray, base: np.ndarray, start: np.ndarray, count: np.ndarray, owner: np.ndarray,
+    ids: np.ndarray, prints: np.ndarray, shards: int,
+) -> list[tuple[int, bytes]]:
+    """(shard, strings): hashes of the strings in some pieces, for shards with negative numbers.
+
+    Neighbouring equal strings count as one.  Strings that a smaller id has here as well are
+    settled and go by document, so a shard gets each string once from every task.
+    """
+    lengths = count + WIDTH - 1
+    hashed = rolling_hashes(gather(data, base + start, lengths), WIDTH)
+    piece = np.repeat(np.arange(len(count)), count)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+    content = hashed[(np.cumsum(lengths) - lengths)[piece] + within]
+    content = (content ^ (content >> np.uint64(29))) * MIX
+    first = np.flatnonzero(np.r_[True, (content[1:] != content[:-1]) | (piece[1:] != piece[:-1])])
+    count, content = np.diff(np.r_[first, len(piece)]), content[first]
+    owner, start = owner[piece[first]], start[piece[first]] + within[first]
+    settled = settle(content, ids[owner])
+    shard = -1 - np.where(settled, ids[owner] % shards, (content % np.uint64(shards)).astype(np.int64))
+    rows = []
+    for part in _runs(np.argsort(shard, kind="stable"), shard):
+        owners, own = np.unique(owner[part], return_inverse=True)
+        columns = [start[part].astype(np.uint32), count[part].astype(np.uint32), settled[part].astype(np.uint8)]
+        blob = _pack(ids[owners], prints[owners], own.astype(np.uint32), *columns, content[part[~settled[part]]])
+        rows.append((int(shard[part[0]]), blob))
+    return rows
+
+
+def compare_strings(table: pa.Table) -> pa.Table:
+    """(id, print, spans) for the documents that lose strings of frequent anchors."""
+    ids, prints, owner, start, count, settled, content = _joined(table)
+    gone = settled == 1
+    gone[~gone] = settle(content, ids[owner[~gone]])
+    start, count = start.astype(np.int64), count.astype(np.int64)
+    return _by_document(ids, prints, [(owner[gone], start[gone], (start + count)[gone] + WIDTH - 1)])
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted spans with overlapping and touching ones joined."""
     order = np.argsort(starts, kind="stable")
@@ -247,6 +317,8 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def compare_shard(table: pa.Table) -> pa.Table:
     """(id, print, spans) for the documents that lose bytes to strings in different pieces."""
+    if table.column("shard")[0].as_py() < 0:
+        return compare_strings(table)
     ids, prints, owner, start, count, anchor, data = _joined(table)
     gone = [(owner[:0], start[:0], start[:0])]
     lengths = count + WIDTH - 1

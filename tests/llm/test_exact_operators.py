@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -128,6 +129,38 @@ def test_long_pieces_are_equal_only_with_equal_bytes(spark):
         assert tuple(found[doc_id])[1:5] == expected
 
 
+def test_frequent_footer_before_different_texts(spark):
+    """No shard gets the text of every document that goes on differently after a footer."""
+    r = random.Random(8)
+    footer = "All opinions are those of the writer alone; see the terms of use for more. "
+    own = ["".join(r.choices("abcdefghij ", k=150)) for _ in range(300)]
+    rows = [(i, own[i] + footer + own[i % 290][:60] + own[-i]) for i in range(300)]
+    texts = [t.encode() for _, t in rows]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(range(300)), pa.array(texts)], ["id", "print", "body"])
+    sent = [b for out in suffix_dedup.route(1)(iter([batch])) for b in out.column("pieces").to_pylist()]
+    anchors = Counter(a for b in sent for a in suffix_dedup._unpack(b)[6].tolist())
+    assert max(anchors.values()) <= suffix_dedup.ANCHOR_PIECES
+    for parts in (1, 8):
+        found = by_id(suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)))
+        for doc_id, expected in plain_removal([(i, t.encode()) for i, t in rows]):
+            assert tuple(found[doc_id])[1:5] == expected
+
+
+def test_much_text_with_one_anchor_is_split(monkeypatch):
+    """Pieces that few tasks hold each, but many together, are compared string by string."""
+    texts = [b"the same twenty bytes or more of text in the middle" + bytes([65 + i]) * 30 for i in range(20)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([i]), pa.array([t])], ["id", "print", "body"]) for i, t in enumerate(texts)]
+    pieces = pa.Table.from_batches([b for batch in batches for b in suffix_dedup.route(1)(iter([batch]))])
+
+    def keys():
+        wanted = suffix_dedup.match_shard(pieces).column("wanted").drop_null().to_pylist()
+        return np.concatenate([np.frombuffer(b, "<i8").reshape(3, -1)[2] for b in wanted])
+
+    assert (keys() >= 0).all()
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 500)
+    assert (keys() < 0).any()
+
+
 # SimHash
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from stratum.llm.common import is_held_out, labelled_sample, read_table, text_slices
 
-#: Labelled documents that the model learns from at most.
-SAMPLE = 6_000
-#: Words in a passage; documents of over ``MOST`` passages are cut into that many longer ones.
-PASSAGE, MOST = 64, 256
+#: Labelled documents that the model learns from at most, and about how much text they may hold.
+SAMPLE, SAMPLE_BYTES = 6_000, 200 << 20
+#: Words in a passage, and passages of a document that are encoded at a time.
+PASSAGE, BLOCK = 64, 4_096
 ENCODING, GATE, STEPS, RATE = 24, 12, 400, 0.02
 
 #: Byte classes: lower case, upper case, digits, other scripts, line ends, blanks, punctuation marks.
@@ -36,20 +37,20 @@ N_CLASSES = 38
 FEATURES = N_CLASSES + 4
 
 
-def passages(text: bytes) -> np.ndarray:
-    """One row of features per passage; a text without words is one empty passage.
+def passages(text: bytes) -> Iterator[np.ndarray]:
+    """Blocks with one row of features per passage; a text without words is one empty passage.
 
     Features: shares of the byte classes, mean word length, length of the document, share of
     different words, and share of the words whose pair with the next word came before.
     """
     words = text.split()
     if not words:
-        return np.zeros((1, FEATURES), dtype=np.float32)
-    size = max(PASSAGE, -(-len(words) // MOST))
+        yield np.zeros((1, FEATURES), dtype=np.float32)
+        return
     seen: set = set()
     rows = []
-    for start in range(0, len(words), size):
-        part = words[start : start + size]
+    for start in range(0, len(words), PASSAGE):
+        part = words[start : start + PASSAGE]
         pairs = list(zip(part, part[1:]))
         again = len(pairs) - len(set(pairs).difference(seen))
         seen.update(pairs)
@@ -57,7 +58,11 @@ def passages(text: bytes) -> np.ndarray:
         made = np.bincount(CLASSES[np.frombuffer(body, dtype=np.uint8)], minlength=N_CLASSES) / len(body)
         own = [len(body) / len(part) / 10, np.log1p(len(words)) / 10, len(set(part)) / len(part), again / len(part)]
         rows.append(np.r_[np.sqrt(made), own])
-    return np.array(rows, dtype=np.float32)
+        if len(rows) == BLOCK:
+            yield np.array(rows, dtype=np.float32)
+            rows = []
+    if rows:
+        yield np.array(rows, dtype=np.float32)
 
 
 @dataclass
@@ -82,6 +87,32 @@ class AttentionModel:
         score = 1 / (1 + np.exp(-np.clip(z @ p["c"] + p["d"], -30, 30)))
         return {"x": x, "h": h, "tanh": tanh, "gate": gate, "weight": weight, "bag": bag, "z": z, "score": score}
 
+    def score_blocks(self, blocks: Iterator[np.ndarray]) -> float:
+        """Score of one document whose passages come in blocks."""
+        p, top, total, z = self.parts, -np.inf, 0.0, np.zeros(ENCODING)
+        for x in blocks:
+            h = np.tanh((x - self.mean) / self.scale @ p["w"] + p["b"])
+            weight = (np.tanh(h @ p["v"]) / (1 + np.exp(-h @ p["u"]))) @ p["a"]
+            highest = max(top, float(weight.max()))
+            earlier, weight = np.exp(top - highest), np.exp(weight - highest)
+            total, z, top = total * earlier + weight.sum(dtype=float), z * earlier + weight @ h, highest
+        return float(1 / (1 + np.exp(-np.clip(z / total @ p["c"] + p["d"][0], -30, 30))))
+
+    def score_texts(self, texts: list[bytes]) -> np.ndarray:
+        """Scores of documents, those of one block together."""
+        scores, short, bags = np.zeros(len(texts)), [], []
+        for i, text in enumerate(texts):
+            blocks = passages(text)
+            first = next(blocks)
+            if len(first) < BLOCK:
+                short.append(i)
+                bags.append(first)
+            else:
+                scores[i] = self.score_blocks(chain([first], blocks))
+        if short:
+            scores[short] = self.forward(np.concatenate(bags), np.cumsum([0, *(len(b) for b in bags[:-1])]))["score"]
+        return scores
+
     def gradient(self, f: dict[str, np.ndarray], error: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the log loss; ``error`` is score less label, by bag."""
         p, h, bag = self.parts, f["h"], f["bag"]
@@ -118,12 +149,18 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> AttentionM
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> AttentionModel | None:
-    """Learn from at most ``SAMPLE`` labelled documents that are not held out; None without any."""
+    """Learn from at most ``SAMPLE`` labelled documents that are not held out; None without any.
+
+    Documents are learnt from whole; where they are very long, from fewer of them.
+    """
     sample = labelled_sample(docs, labels, "quality", SAMPLE, key, text)
+    share = SAMPLE_BYTES / max(1, sample.agg(F.sum(F.octet_length("body"))).first()[0] or 0)
+    if share < 1:
+        sample = sample.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(1_000_000 * share))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            bags = pa.array([passages(t.encode()).tobytes() for t in batch.column("body").to_pylist()], pa.binary())
+            bags = pa.array([b"".join(x.tobytes() for x in passages(t.encode())) for t in batch.column("body").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), bags], ["key", "label", "bag"])
 
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
@@ -147,9 +184,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, key: str = "doc
         for batch in text_slices(batches, "body", 4 << 20):
             scores = np.full(batch.num_rows, 0.5)
             if shared.value is not None:
-                bags = [passages(t or b"") for t in batch.column("body").to_pylist()]
-                starts = np.cumsum([0, *(len(b) for b in bags[:-1])])
-                scores = shared.value.forward(np.concatenate(bags), starts)["score"].astype(float)
+                scores = shared.value.score_texts([t or b"" for t in batch.column("body").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(scores)], ["key", "score"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("body"))

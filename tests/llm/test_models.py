@@ -108,6 +108,19 @@ def test_quality(corpus, odd_docs, no_docs):
     assert quality_model.score_quality(no_docs, quality_model.train(no_docs, labels)).count() == 0
 
 
+def test_passages_keep_their_length_in_long_texts():
+    """Blocks of a long text give the score of all its passages together."""
+    r = random.Random(4)
+    words = [b"%x" % r.getrandbits(20) for _ in range(64 * 5000)]
+    blocks = list(quality_model.passages(b" ".join(words)))
+    assert [len(b) for b in blocks] == [4096, 904]
+    rows = np.concatenate(blocks)
+    bags = [rows[:300], rows[300:700] + 1, rows[700:900], rows[900:1300] + 1]
+    model = quality_model.fit(bags, np.array([0, 1, 0, 1], dtype=np.float32))
+    whole = model.forward(rows, np.array([0]))["score"]
+    assert model.score_texts([b"", b" ".join(words)])[1] == pytest.approx(whole[0], abs=1e-4)
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(2).random((3000, 4))
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)).astype(float)

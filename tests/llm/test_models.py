@@ -138,6 +138,20 @@ def test_spelt_out_addresses_are_learnt(spark):
     assert [text[a:b] for _, a, b in model.select(text, [])] == ["jo.doe (at) example.com"]
 
 
+def test_unusual_spans_in_the_corpus_are_found(spark):
+    """Spelt-out addresses and numbers without + are no counter-examples; all data is made up."""
+    r = random.Random(9)
+    rows = []
+    for i in range(600):
+        number = f"{r.randint(200, 999)}) {r.randint(200, 999)}-{r.randint(1000, 9999)}"
+        data = (f"+1 ({number} u{i}@mail{i % 7}.example.com", f"({number} u{i} (at) mail{i % 7}.example.com")[i % 2]
+        noise = f"{r.randint(1900, 2020)}-0{r.randint(1, 9)}-1{r.randint(0, 9)} ka at home {i}12.5 id{r.getrandbits(40)}"
+        rows.append((i, f"{sentence(r, 'aa', 9)} {data} {sentence(r, 'aa', 5)} {noise}"))
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "ka mo (555) 283-4412 lu jo.doe (at) example.com ki 1987-03-12 ka at home 512.5"
+    assert sorted(text[a:b] for _, a, b in model.select(text, [])) == ["(555) 283-4412", "jo.doe (at) example.com"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "ba ne " * 6)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

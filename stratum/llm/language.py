@@ -17,14 +17,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.common import calibrate, is_held_out, read_table, stable_sample, text_slices
 
 ORDER, DISCOUNT = 4, 0.75
-#: Sequences that a model keeps at most; rarer ones are scored through shorter contexts.
-SEQUENCES = 400_000
 #: Documents that the confidence is calibrated on at most, and its threshold for acceptance.
 SAMPLE, ACCEPT = 4_000, 0.5
 #: Words whose scores a task remembers.
@@ -145,17 +144,19 @@ def count_sequences(docs: DataFrame, lang: str, text: str) -> DataFrame:
 
 def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel | None:
     """Models of all languages in ``docs``; None if no document has a language and letters."""
-    counts = count_sequences(docs, lang, text).orderBy(F.desc("n"), "sequence", "lang").limit(SEQUENCES).toPandas()
-    if counts.empty:
+    counts = count_sequences(docs, lang, text).toArrow()
+    if not counts.num_rows:
         return None
-    languages = sorted(counts["lang"].unique())
-    keys = np.unique(counts["sequence"].to_numpy().view(np.uint64))
+    names, sequence, n = (counts.column(c) for c in ("lang", "sequence", "n"))
+    languages, sequence = sorted(names.unique().to_pylist()), sequence.to_numpy().view(np.uint64)
+    of, n = pc.index_in(names, pa.array(languages)).to_numpy(), n.to_numpy().astype(float)
+    keys = np.unique(sequence)
     symbols = len(np.unique(keys & np.uint64(0xFFFF))) + 1
     models = []
-    for language in languages:
-        own = counts[counts["lang"] == language]
-        order = np.argsort(own["sequence"].to_numpy().view(np.uint64))
-        models.append(KneserNey(own["sequence"].to_numpy().view(np.uint64)[order], own["n"].to_numpy()[order].astype(float), symbols))
+    for i in range(len(languages)):
+        own = np.flatnonzero(of == i)
+        own = own[np.argsort(sequence[own])]
+        models.append(KneserNey(sequence[own], n[own], symbols))
     logs = np.stack([np.log(m.probability(keys)) for m in models], axis=1)
     model = LanguageModel(languages, models, keys, logs)
     sample = stable_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), SAMPLE, text).select(lang, text)

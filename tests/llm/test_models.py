@@ -69,6 +69,19 @@ def test_language_probabilities_sum_to_one():
         assert model.probability((context << np.uint64(16)) | symbols).sum() == pytest.approx(1)
 
 
+def test_small_languages_keep_their_sequences(spark):
+    """A language with a large character set takes nothing from the model of a small one."""
+    r = random.Random(7)
+    large = [" ".join("".join(chr(r.randint(0x4E00, 0x9FFF)) for _ in range(9)) for _ in range(500)) for _ in range(90)]
+    small = "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200))
+    rows = [("large", t) for t in large * 2] + [("small", small)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ["large", "small"]
+    wanted, _ = language.sequences([small])
+    assert set(wanted.tolist()) == set(model.models[1].levels[0][0].tolist())
+    assert len(model.models[0].levels[0][0]) > 400_000
+
+
 def test_toxicity(corpus, odd_docs, no_docs):
     docs, labels = corpus
     model = toxicity.train(docs, labels)

@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -159,24 +158,34 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         models.append(KneserNey(sequence[own], n[own], symbols))
     logs = np.stack([np.log(m.probability(keys)) for m in models], axis=1)
     model = LanguageModel(languages, models, keys, logs)
-    sample = stable_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), SAMPLE, text).select(lang, text)
-    return _calibrated(model, sample)
+    sample = stable_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), SAMPLE, text)
+    return _calibrated(model, sample.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("body")))
+
+
+def margins(model: LanguageModel, sample: DataFrame) -> DataFrame:
+    """(margin, right): lead of each language over the next best, and whether it is the document's."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in text_slices(batches, "body"):
+            leads, right = [], []
+            for language, entropy in zip(batch.column("lang").to_pylist(), scorer.entropies(batch.column("body").to_pylist())):
+                if not np.isnan(entropy[0]) and len(entropy) > 1:
+                    for i, name in enumerate(scorer.model.languages):
+                        leads.append(np.delete(entropy, i).min() - entropy[i])
+                        right.append(float(name == language))
+            yield pa.RecordBatch.from_arrays([pa.array(leads, pa.float64()), pa.array(right, pa.float64())], ["margin", "right"])
+
+    return sample.mapInArrow(measure, "margin double, right double")
 
 
 def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     """Fit the confidence to how often a language is right at each margin to the next best."""
-    margins, right, scorer = [], [], Scorer(model)
-    rows = sample.toLocalIterator()
-    while part := list(islice(rows, 200)):
-        entropies = scorer.entropies([text for _, text in part])
-        for (language, _), entropy in zip(part, entropies):
-            if not np.isnan(entropy[0]) and len(entropy) > 1:
-                for i, name in enumerate(model.languages):
-                    margins.append(np.delete(entropy, i).min() - entropy[i])
-                    right.append(float(name == language))
-    if not margins:
+    rows = np.array(sorted(map(tuple, margins(model, sample).collect())))
+    if not len(rows):
         return model
-    slope, offset = calibrate(np.array(margins), np.array(right))
+    slope, offset = calibrate(rows[:, 0], rows[:, 1])
     return replace(model, slope=slope, offset=offset)
 
 

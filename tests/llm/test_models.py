@@ -82,6 +82,14 @@ def test_small_languages_keep_their_sequences(spark):
     assert len(model.models[0].levels[0][0]) > 400_000
 
 
+def test_calibration_collects_no_texts(corpus):
+    docs, _ = corpus
+    model = language.train(docs)
+    found = language.margins(model, docs.selectExpr("lang", "text AS body").limit(50))
+    assert found.columns == ["margin", "right"]
+    assert all((r.margin > 0) == (r.right == 1) for r in found.collect())
+
+
 def test_toxicity(corpus, odd_docs, no_docs):
     docs, labels = corpus
     model = toxicity.train(docs, labels)

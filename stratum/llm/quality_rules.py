@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.common import read_table
+from stratum.llm.common import read_table, unused_name
 from stratum.session import IterationStore
 
 SYMBOLS = "#*$%&|<>"
@@ -151,9 +151,10 @@ def apply_quality_rules(docs: DataFrame, carry: list[str], text: str = "text") -
     not ``kept``.  Null languages and sources form groups of their own, null texts fail, and
     repeated rows are judged alike.
     """
-    measured = measure(docs.select("*", F.struct("lang", "source").alias("_kind")), [*carry, "_kind"], text)
+    kind = unused_name(docs, "_kind")
+    measured = measure(docs.select("*", F.struct("lang", "source").alias(kind)), [*carry, kind], text)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = measured.select("*", "doc._kind.lang", "doc._kind.source", failed.alias("base_failed"))
+    measured = measured.select("*", f"doc.{kind}.lang", f"doc.{kind}.source", failed.alias("base_failed"))
     measured = IterationStore(docs.sparkSession, "quality").pin(measured)
     limits = adaptive_limits(measured.where(~F.col("base_failed")))
     outlier = F.lit(False)
@@ -161,7 +162,7 @@ def apply_quality_rules(docs: DataFrame, carry: list[str], text: str = "text") -
         outlier = outlier | F.coalesce(rate > F.col(f"limits.{name}"), F.lit(False))
     same = measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"])
     return measured.join(limits, same, "left").select(
-        F.col("doc").dropFields("_kind").alias("doc"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        F.col("doc").dropFields(kind).alias("doc"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "n_lines", "n_capitals", "base_failed", (~F.col("base_failed") & ~outlier).alias("kept"),
     )
 

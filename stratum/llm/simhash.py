@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.common import read_table, text_slices
+from stratum.llm.common import read_table, text_slices, unused_name
 from stratum.llm.components import connected_components
 from stratum.session import IterationStore
 
@@ -160,10 +160,11 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Repeated rows of that document are removed as well.  Rows with a null key cannot be told
     apart and stay.
     """
+    kept, body = unused_name(docs, "_first"), unused_name(docs, "_text")
     first = near_duplicates(docs.where(F.col(key).isNotNull()), key, text)
-    first = first.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first")).distinct()
-    once = docs.join(first, F.col(key) == F.col("_first"), "left_semi")
-    once = once.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")
+    first = first.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(kept)).distinct()
+    once = docs.join(first, F.col(key) == F.col(kept), "left_semi")
+    once = once.withColumn(body, F.xxhash64(text)).dropDuplicates([key, body]).drop(body)
     return once.unionByName(docs.where(F.col(key).isNull()))
 
 

@@ -173,10 +173,14 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decode: bool = False
+) -> DataFrame:
     """(key, ids, borders) of every row: its piece numbers with the end mark last, and their
     borders as byte offsets of the original text.
 
+    With ``decode`` the column ``decoded`` follows, the text that the numbers spell, so a corpus
+    can be checked in the pass that encodes it.
     Piece i covers the bytes from ``borders[i]`` to ``borders[i + 1]``; pieces that the
     normalisation added cover none.  Null and empty texts give the end mark alone.  Rows stay one to
     one, so repeated rows and null keys are kept, and an empty table gives an empty one; other
@@ -188,11 +192,14 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body", WORK_BYTES):
             ids, borders = zip(*subword_encoder(model).encode(batch.column("body").to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), _lists(ids), _lists(borders)], ["key", "ids", "borders"]
-            )
+            columns = {"key": batch.column("key"), "ids": _lists(ids), "borders": _lists(borders)}
+            if decode:
+                spell = subword_decoder(model).decode
+                columns["decoded"] = pa.array([spell(i.tolist()) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>, borders array<int>"
+    schema += ", decoded string" * decode
     return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
@@ -213,8 +220,7 @@ def decode_documents(encoded: DataFrame, model: str, ids: str = "ids") -> DataFr
 def subword_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's piece numbers and of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, sf_dir, "documents"), model)
-    return decode_documents(encoded, model).select(
+    return encode_documents(read_table(spark, sf_dir, "documents"), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -42,9 +42,10 @@ def segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[int, int
     """All maximal scoring segments (first word, last word, score), in one linear scan.
 
     ``hits`` lists the words with a positive weight by position; every word costs ``drift``.
-    A stack holds the candidate segments with the cumulative score before and after each.
+    A stack holds the candidate segments with the cumulative score before and after each, and
+    the nearest candidate below that begins at a lower score.
     """
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for at, weight in hits:
         total -= drift * (at - before - 1)
@@ -54,13 +55,16 @@ def segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[int, int
         while stack:
             j = len(stack) - 1
             while j >= 0 and stack[j][2] >= low:
-                j -= 1
+                j = stack[j][4]
             if j < 0 or stack[j][3] >= high:
                 break
             start, low = stack[j][0], stack[j][2]
             del stack[j:]
-        stack.append((start, at, low, high))
-    return [(a, b, high - low) for a, b, low, high in stack]
+        lower = len(stack) - 1
+        while lower >= 0 and stack[lower][2] >= low:
+            lower = stack[lower][4]
+        stack.append((start, at, low, high, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in stack]
 
 
 @dataclass(frozen=True)

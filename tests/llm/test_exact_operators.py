@@ -293,6 +293,41 @@ def test_exact_spans_equal_the_patterns(text):
     assert personal_data.exact_spans(text) == plain_spans(text)
 
 
+def test_long_runs_of_zeros_are_numbers():
+    zeros = "0" * 5000
+    assert personal_data.exact_spans(f"{zeros}.1.1.1") == [(1, 0, 5006)]
+    assert personal_data.exact_spans(f"1.{zeros}256.1.1") == []
+
+
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 9)), max_size=12), st.integers(0, 60), st.integers(1, 9))
+def test_taken_stretches_equal_a_plain_search(spans, start, length):
+    taken, plain = personal_data.Taken((0, a, a + n) for a, n in spans[:6]), [(a, a + n) for a, n in spans[:6]]
+    for a, n in [*spans[6:], (start, length)]:
+        expected = any(a < y and x < a + n for x, y in plain)
+        assert taken.meets(a, a + n) == expected
+        if not expected:
+            taken.add(a, a + n)
+            plain.append((a, a + n))
+
+
+def test_personal_data_counts_and_digests(spark, odd_docs):
+    text = "mail a.b@c.de or +49 (30) 123456-7, card 4111 1111 1111 1111, host 10.0.0.255 and 10.0.0.256"
+    docs = odd_docs.select("doc_id", "text").unionByName(spark.createDataFrame([(99, text)], "doc_id long, text string"))
+    for r in personal_data.find_personal_data(docs, None).join(docs, "doc_id").where("doc_id <> 12").collect():
+        expected = plain_spans(r.text or "")
+        written = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in expected)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in expected) for k in range(4)]
+        assert (r.base_sha256, r.spans) == (hashlib.sha256(written.encode()).hexdigest(), written)
+        assert r.doc_id != 99 or len(expected) == 4
+
+
+def test_stages_keep_columns_with_names_of_their_own(odd_docs):
+    docs = odd_docs.withColumnsRenamed({"key": "_text", "body": "_first", "doc": "_kind", "print": "__kind"})
+    for stage in (quality_rules.keep_good_documents, simhash.keep_one_of_each, personal_data.redact_documents):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and kept.count() > 0
+
+
 def test_redaction(odd_docs, no_docs, spark):
     made_up = "write to jo.doe@example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.7"
     docs = spark.createDataFrame([(1, made_up, 5), (2, None, 6), (3, "", 7), (4, "version 4.0", 8)], "doc_id long, text string, spans int")

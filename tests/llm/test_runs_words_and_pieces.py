@@ -183,8 +183,8 @@ def test_normalisation_equals_the_library_with_offsets(single_spaces):
 
 
 def test_documents_survive_the_round_trip(odd_docs, no_docs):
-    encoded = subwords.encode_documents(odd_docs, MODEL)
-    rows = subwords.decode_documents(encoded, MODEL).collect()
+    rows = subwords.decode_documents(subwords.encode_documents(odd_docs, MODEL), MODEL).collect()
     assert Counter((r.doc_id, r.decoded) for r in rows) == Counter((r.doc_id, r.text or "") for r in odd_docs.collect())
+    assert sorted(map(str, rows)) == sorted(map(str, subwords.encode_documents(odd_docs, MODEL, decode=True).collect()))
     assert all(r.ids[-1] == 2 for r in rows)
     assert subwords.decode_documents(subwords.encode_documents(no_docs, MODEL), MODEL).count() == 0

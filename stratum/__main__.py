@@ -1,7 +1,7 @@
 """Command line: run the monthly refresh or one job, e.g. under ``spark-submit``.
 
     python -m stratum full-refresh LANDING_FOLDER STORE_ROOT [--as-of-year YEAR]
-    python -m stratum run catalogue.genre_pair_counts_job SNAPSHOT_FOLDER OUTPUT_FOLDER
+    python -m stratum run catalogue.genre_pair_counts_job SNAPSHOT_FOLDER OUTPUT_FOLDER [--as-of-year YEAR]
 
 ``run`` takes any ``<module>.<name>_job`` of ``stratum.plans`` and writes its result as
 Parquet to OUTPUT_FOLDER (replacing it).  The session comes from ``spark-submit`` or the
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run.add_argument("job")
     run.add_argument("snapshot")
     run.add_argument("output")
+    run.add_argument("--as-of-year", type=int, help="reporting year of a ranking, by default the current one")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         curated = layers.full_refresh(session, args.landing, args.root, args.as_of_year)
         print(f"curated top_actors: {curated.count()} rows")
     else:
-        result = resolve_job(args.job)(session, args.snapshot)
+        year = {} if args.as_of_year is None else {"as_of_year": args.as_of_year}
+        result = resolve_job(args.job)(session, args.snapshot, **year)
         write_table(result, args.output)
         print(f"{args.job}: wrote {session.read.parquet(args.output).count()} rows to {args.output}")
     return 0

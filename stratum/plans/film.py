@@ -20,6 +20,8 @@ from which the favourite genre is taken without a window.  The final numbering u
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,7 @@ from stratum.functions.cleaning import TableSpec, parse_int, standardize
 from stratum.operators.ranking import global_row_number, row_number_within
 from stratum.sources.snapshot import snapshot_job
 
-# Reports are pinned to a reporting year so that reruns give the same rows; callers pass the
-# year they report on (a monthly refresh passes the current calendar year).
-DEFAULT_AS_OF_YEAR = 2024
+# Reports cover titles that started at most so many years before the reporting year.
 LOOKBACK_YEARS = 10
 
 # Raw dump column -> processed column, per dump.
@@ -79,6 +79,16 @@ def processed_credits(raw: DataFrame) -> DataFrame:
     return standardize(raw, CREDITS)
 
 
+def first_recent_year(as_of_year: int | None = None, lookback_years: int = LOOKBACK_YEARS) -> int:
+    """The earliest start year that counts as recent; without a reporting year, the current one is meant."""
+    return reporting_year(as_of_year) - lookback_years
+
+
+def reporting_year(as_of_year: int | None = None) -> int:
+    """``as_of_year``, by default the current calendar year."""
+    return datetime.now(UTC).year if as_of_year is None else as_of_year
+
+
 def ranking_order() -> list[Column]:
     """movie_count descending, name_id ascending as text, primary_name ascending nulls first."""
     return [
@@ -196,7 +206,7 @@ def top_actors(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """Rank people by recent credits on their known-for titles, with their favourite genre.
@@ -209,14 +219,14 @@ def top_actors(
     qualifying credit are absent.  ``ranking`` is 1..N by count, id and name.
     """
     weighted = _known_for_weights(people, credits)
-    return _rank_weighted_credits(weighted, titles, as_of_year - lookback_years)
+    return _rank_weighted_credits(weighted, titles, first_recent_year(as_of_year, lookback_years))
 
 
 def top_actors_full_filmography(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """The flagship ranking over every recent credit of a person, not only known-for titles.
@@ -225,7 +235,7 @@ def top_actors_full_filmography(
     totals are computed per name_id first and only then joined to the (few) people rows of
     that id, so a prolific person is one aggregated row at the join.
     """
-    threshold = as_of_year - lookback_years
+    threshold = first_recent_year(as_of_year, lookback_years)
     joined = _credit_pairs(credits).join(_recent_title_weights(titles, threshold), "title_id")
     total = F.aggregate(
         F.filter("entries", lambda e: e["kind"] == _TOTAL), F.lit(0).cast("long"), lambda acc, e: acc + e["value"]
@@ -272,7 +282,7 @@ def top_actors_distinct_titles(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """The flagship ranking counting distinct recent known-for titles, not joined rows.
@@ -282,7 +292,7 @@ def top_actors_distinct_titles(
     counts are distinct titles of the name_id (over all its names) whose genres, united over
     the title's recent rows, contain the genre.
     """
-    recent = _distinct_recent_titles(titles, as_of_year - lookback_years)
+    recent = _distinct_recent_titles(titles, first_recent_year(as_of_year, lookback_years))
     listed = people.select("name_id", "primary_name", F.explode("title_ids").alias("title_id")).where(
         F.col("name_id").isNotNull() & F.col("title_id").isNotNull()
     )
@@ -309,7 +319,7 @@ def top_performers_described(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
     categories: tuple[str, ...] = ("actor", "actress"),
     title_type: str = "movie",
@@ -324,7 +334,7 @@ def top_performers_described(
     movies = (
         titles.where(F.col("title_id").isNotNull())
         .where(F.col("title_type") == title_type)
-        .where((year >= as_of_year - lookback_years) & (year <= as_of_year))
+        .where((year >= first_recent_year(as_of_year, lookback_years)) & (year <= reporting_year(as_of_year)))
         .groupBy("title_id")
         .agg(_genre_union().alias("genre_set"))
     )
@@ -369,11 +379,11 @@ def top_actors_per_title_type(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """The flagship credit counts, ranked separately inside each title type (null a type)."""
-    threshold = as_of_year - lookback_years
+    threshold = first_recent_year(as_of_year, lookback_years)
     weighted = _known_for_weights(people, credits)
     typed = (
         titles.where(parse_int(F.col("start_year")) >= threshold)
@@ -395,7 +405,7 @@ def rank_people(
     credits: DataFrame,
     titles: DataFrame,
     *,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
     known_for_only: bool = True,
     distinct_titles: bool = False,
@@ -429,12 +439,12 @@ def person_credit_counts(
     people: DataFrame,
     credits: DataFrame,
     titles: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """The flagship credit counts alone, sorted by count descending, id, then name."""
     recent = (
-        titles.where(parse_int(F.col("start_year")) >= as_of_year - lookback_years)
+        titles.where(parse_int(F.col("start_year")) >= first_recent_year(as_of_year, lookback_years))
         .where(F.col("title_id").isNotNull())
         .groupBy("title_id")
         .agg(F.count(F.lit(1)).alias("q"))
@@ -469,7 +479,7 @@ def top_actors_rank_delta(
     principals: DataFrame,
     title_basics: DataFrame,
     title_basics_next: DataFrame,
-    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """How the flagship ranking moves when next month's title dump replaces this month's.
 

@@ -8,47 +8,40 @@ Each stage is a batch job over a storage ``root`` holding one folder per layer:
 * ``processed_to_curated``  processed tables -> curated ``top_actors``
 * ``full_refresh``          all of the above in order, then the layer catalog
 
-Tables are published with ``staged_overwrite``: a failed stage leaves every table it had not
-yet published, and every later layer, at its previous version.
+Each stage writes all its tables first and then switches readers to them at once: a failed
+stage leaves its own layer and every later one as they were.  ``RunLog`` keeps what was
+written, and which stage failed.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.plans import film
 from stratum.plans.quality import assert_no_missing_columns
 from stratum.sources.catalog import register_layers
-from stratum.sources.landing import discover_landing_tables, dump_table_name, landing_tables, read_delimited
-from stratum.sources.tables import layer_path, read_table, staged_overwrite, write_table
+from stratum.sources.landing import discover_landing_tables, dump_table_name, landing_tables, read_dump
+from stratum.sources.run_log import RunLog, read_run_log
 from stratum.sources.snapshot import read_snapshot_table, snapshot_job
+from stratum.sources.tables import layer_path, read_table, write_table
+from stratum.sources.versions import TableWrite, VersionStore
 
 DUMP_TABLES = ("name_basics", "title_basics", "principals")
 CURATED_TABLE = "top_actors"
 
-log = logging.getLogger(__name__)
 
-
-def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def publish(table: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Replace the table at ``path`` and log its rows and duration, or the failure."""
-    began = time.monotonic()
-    try:
-        published = staged_overwrite(table, path)
-        rows = published.count()
-    except Exception:
-        log.exception("%s: not written", path)
-        raise
-    log.info("%s: %d rows in %.1f s", path, rows, time.monotonic() - began)
-    return published, rows
+def publish_layer(
+    spark: SparkSession, root: str, layer: str, tables: Iterable[tuple[str, DataFrame]], stage: str, log: RunLog | None
+) -> list[TableWrite]:
+    """Write ``tables`` as the new contents of a layer, log each one and switch readers to all of them."""
+    log = log or RunLog(spark, root)
+    with log.watch(stage), VersionStore(spark, layer_path(root, layer, "")).publish() as publication:
+        for name, rows in tables:
+            log.wrote(stage, publication.write(name, rows))
+    return publication.written
 
 
 def read_manifest(spark: SparkSession, manifest: str) -> list[str]:
@@ -74,28 +67,29 @@ def ingest_manifest(spark: SparkSession, manifest: str | Sequence[str], raw_root
     not loaded.
     """
     uris = read_manifest(spark, manifest) if isinstance(manifest, str) else list(manifest)
-    results = []
+    log, results = RunLog(spark, raw_root), []
     for uri in uris:
-        name = canonical_table_name(uri)
-        table = read_delimited(spark, uri)
-        target = layer_path(raw_root, "raw", name)
-        results.append((name, publish(table, target)[1]))
-    return _counts_frame(spark, results, "table_name string, rows bigint")
+        dump = (canonical_table_name(uri), read_dump(spark, uri))
+        results += publish_layer(spark, raw_root, "raw", [dump], "ingest_manifest", log)
+    return spark.createDataFrame([(w.table, w.rows) for w in results], "table_name string, rows bigint")
 
 
-def landing_to_raw(spark: SparkSession, landing_folder: str, root: str) -> DataFrame:
+def landing_to_raw(
+    spark: SparkSession, landing_folder: str, root: str, delivery_names: bool = False, log: RunLog | None = None
+) -> DataFrame:
     """Convert every dump file below ``landing_folder`` into a raw table of text columns.
 
-    Tables are named after the file (suffix ``.tsv`` or ``.tsv.gz`` removed); two files with
-    one name fail the job before anything is written.  Returns (table_name, rows,
-    n_columns) per table written; an empty landing folder writes nothing.
+    Tables are named exactly like the file without ``.tsv`` or ``.tsv.gz``, or with
+    ``delivery_names`` by the rule for deliveries; two files with one name fail the job before anything is
+    written.  Returns (table_name, rows, n_columns) per table written; an empty landing
+    folder writes nothing.
     """
-    results = []
-    for name, path in landing_tables(spark, landing_folder):
-        target = layer_path(root, "raw", name)
-        published, rows = publish(read_delimited(spark, path), target)
-        results.append((name, rows, len(published.columns)))
-    return _counts_frame(spark, results, "table_name string, rows bigint, n_columns int")
+    log = log or RunLog(spark, root)
+    with log.watch("landing_to_raw"):
+        dumps = {name: read_dump(spark, path) for name, path in landing_tables(spark, landing_folder, delivery_names)}
+    written = publish_layer(spark, root, "raw", dumps.items(), "landing_to_raw", log) if dumps else []
+    rows = [(w.table, w.rows, len(dumps[w.table].columns)) for w in written]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, n_columns int")
 
 
 PROCESSORS = {
@@ -105,20 +99,24 @@ PROCESSORS = {
 }
 
 
-def process_tables(raw: Mapping[str, DataFrame], processed_root: str) -> DataFrame:
+def process_tables(raw: Mapping[str, DataFrame], root: str, log: RunLog | None = None) -> DataFrame:
     """Clean each raw dump into the processed layer; returns (table_name, rows) written."""
     spark = next(iter(raw.values())).sparkSession
-    results = []
-    for name in DUMP_TABLES:
-        target = layer_path(processed_root, "processed", name)
-        results.append((name, publish(PROCESSORS[name](raw[name]), target)[1]))
-    return _counts_frame(spark, results, "table_name string, rows bigint")
+    tables = ((name, PROCESSORS[name](raw[name])) for name in DUMP_TABLES)
+    written = publish_layer(spark, root, "processed", tables, "raw_to_processed", log)
+    return spark.createDataFrame([(w.table, w.rows) for w in written], "table_name string, rows bigint")
 
 
-def raw_to_processed(spark: SparkSession, root: str) -> DataFrame:
-    """Read the raw layer under ``root``, clean the three dumps and rewrite the processed layer."""
-    raw = {name: spark.read.parquet(layer_path(root, "raw", name)) for name in DUMP_TABLES}
-    return process_tables(raw, root)
+def raw_to_processed(spark: SparkSession, root: str, log: RunLog | None = None) -> DataFrame:
+    """Read the raw layer under ``root``, clean the three dumps and rewrite the processed layer.
+
+    A dump that lacks an expected column fails the job before anything is written.
+    """
+    log = log or RunLog(spark, root)
+    with log.watch("raw_to_processed"):
+        raw = {name: read_table(spark, layer_path(root, "raw", name)) for name in DUMP_TABLES}
+        assert_no_missing_columns({name: table.columns for name, table in raw.items()})
+    return process_tables(raw, root, log)
 
 
 def snapshot_to_processed(spark: SparkSession, snapshot_folder: str, root: str) -> DataFrame:
@@ -127,37 +125,55 @@ def snapshot_to_processed(spark: SparkSession, snapshot_folder: str, root: str)
     return process_tables(raw, root)
 
 
-def processed_to_curated(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+def processed_to_curated(
+    spark: SparkSession, root: str, as_of_year: int | None = None, log: RunLog | None = None
+) -> DataFrame:
     """Compute ``top_actors`` from the processed layer and publish it as a curated table.
 
     Without ``as_of_year`` the report is on the current calendar year.
     """
-    as_of_year = as_of_year or datetime.now(UTC).year
-    processed = {name: spark.read.parquet(layer_path(root, "processed", name)) for name in DUMP_TABLES}
-    ranked = film.top_actors(
-        processed["name_basics"], processed["principals"], processed["title_basics"], as_of_year
-    )
-    return publish(ranked, layer_path(root, "curated", CURATED_TABLE))[0].select(*film.TOP_ACTORS_COLUMNS)
+    log = log or RunLog(spark, root)
+    with log.watch("processed_to_curated"):
+        people, credits, titles = (
+            read_table(spark, layer_path(root, "processed", name)) for name in ("name_basics", "principals", "title_basics")
+        )
+        ranked = film.top_actors(people, credits, titles, as_of_year)
+    written = publish_layer(spark, root, "curated", [(CURATED_TABLE, ranked)], "processed_to_curated", log)
+    return spark.read.parquet(written[0].path)
 
 
 def full_refresh(
-    spark: SparkSession, landing_folder: str, root: str, as_of_year: int | None = None
+    spark: SparkSession, landing_folder: str, root: str, as_of_year: int | None = None, log: RunLog | None = None
 ) -> DataFrame:
     """Rebuild every layer from one landing snapshot, in order, and register the tables.
 
     landing -> raw, raw -> processed, processed -> curated, then the catalog.  A dump that lacks
     an expected column stops the refresh before the processed layer changes.  An exception
-    in a stage propagates, so later stages do not run and their tables keep their previous
-    version.  Returns the curated ``top_actors`` table.
+    in a stage is logged and propagates, so later stages do not run and their tables keep their
+    previous version.  Returns the curated ``top_actors`` table.
     """
-    landing_to_raw(spark, landing_folder, root)
-    assert_no_missing_columns({t: read_table(spark, layer_path(root, "raw", t)).columns for t in DUMP_TABLES})
-    raw_to_processed(spark, root)
-    curated = processed_to_curated(spark, root, as_of_year)
-    register_layers(spark, root)
+    log = log or RunLog(spark, root)
+    landing_to_raw(spark, landing_folder, root, delivery_names=True, log=log)
+    raw_to_processed(spark, root, log)
+    curated = processed_to_curated(spark, root, as_of_year, log)
+    with log.watch("register_layers"):
+        register_layers(spark, root)
     return curated
 
 
+def refresh_run_log(
+    spark: SparkSession, landing_folder: str, root: str, as_of_year: int | None = None
+) -> DataFrame:
+    """Run a full refresh and return what it wrote: one row per stage and table.
+
+    The log below ``root`` also keeps earlier runs and failures (``read_run_log``).
+    """
+    log = RunLog(spark, root)
+    full_refresh(spark, landing_folder, root, as_of_year, log)
+    entries = read_run_log(spark, root).where(F.col("run") == log.run)
+    return entries.select("stage", "table_name", "path", "rows", "seconds")
+
+
 def publish_snapshot_as_raw(spark: SparkSession, snapshot_folder: str, root: str) -> None:
     """Store the dumps of a Parquet snapshot folder as the raw layer under ``root``."""
     for name in DUMP_TABLES:

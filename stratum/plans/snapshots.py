@@ -8,6 +8,8 @@ one snapshot are no change.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from stratum.plans.film import processed_titles
 from stratum.session import IterationStore
 from stratum.sources.snapshot import snapshot_job
 from stratum.sources.tables import read_table, staged_overwrite
+from stratum.sources.versions import VersionStore
 
 OLD, NEW = 1, 2
 
@@ -120,6 +123,22 @@ def apply_title_upsert(spark: SparkSession, table_path: str, next_dump: DataFram
     return merged
 
 
+def publish_monthly_versions(history: DataFrame, folder: str, table: str = "titles") -> DataFrame:
+    """Publish each archived monthly dump as the next version of ``table`` below ``folder``.
+
+    The dumps follow each other by month, so the latest one ends up as the current version.  Returns
+    the rows of all versions read back from storage, with their ``version``.
+    """
+    store = VersionStore(history.sparkSession, folder)
+    published = []
+    for row in history.select("snapshot").distinct().orderBy("snapshot").collect():
+        with store.publish() as publication:
+            publication.write(table, history.where(F.col("snapshot") == row["snapshot"]))
+        published.append(publication.version)
+    versions = [store.read(table, v).select(F.lit(v).alias("version"), "*") for v in published]
+    return functools.reduce(DataFrame.unionByName, versions) if versions else history.select(F.lit(0).alias("version"), "*")
+
+
 def title_history_versions(title_basics: DataFrame, title_basics_next: DataFrame) -> DataFrame:
     """Every distinct raw title row of the two snapshots, with first and last snapshot."""
     cols = [qcol(c) for c in title_basics.columns]

@@ -92,42 +92,52 @@ def filter_recent_years(
     name_basics: DataFrame,
     principals: DataFrame,
     title_basics: DataFrame,
-    as_of_year: int = film.DEFAULT_AS_OF_YEAR,
+    as_of_year: int | None = None,
     lookback_years: int = film.LOOKBACK_YEARS,
 ) -> DataFrame:
     """Known-for credits whose title's start year is at least ``as_of_year - lookback_years``."""
     joined = join_dimension(name_basics, principals, title_basics)
-    return joined.where(parse_int(F.col("start_year")) >= as_of_year - lookback_years)
+    return joined.where(parse_int(F.col("start_year")) >= film.first_recent_year(as_of_year, lookback_years))
 
 
-def count_per_entity(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def count_per_entity(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """Qualifying credits per (name_id, primary_name) as ``movie_count``."""
-    recent = filter_recent_years(name_basics, principals, title_basics)
+    recent = filter_recent_years(name_basics, principals, title_basics, as_of_year)
     return recent.groupBy("name_id", "primary_name").agg(F.count("title_id").alias("movie_count"))
 
 
-def explode_tags(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def explode_tags(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """One row per qualifying credit and genre entry of its title (no genres: no rows)."""
-    recent = filter_recent_years(name_basics, principals, title_basics)
+    recent = filter_recent_years(name_basics, principals, title_basics, as_of_year)
     return recent.select("name_id", "title_id", F.explode("genres").alias("genre"))
 
 
-def count_per_entity_tag(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def count_per_entity_tag(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """Qualifying credits per (name_id, genre) as ``genre_count``."""
-    tags = explode_tags(name_basics, principals, title_basics)
+    tags = explode_tags(name_basics, principals, title_basics, as_of_year)
     return tags.groupBy("name_id", "genre").agg(F.count("title_id").alias("genre_count"))
 
 
-def top_tag_per_entity(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def top_tag_per_entity(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """Each person's most frequent genre among qualifying credits, ties to the smallest."""
-    counts = count_per_entity_tag(name_basics, principals, title_basics)
+    counts = count_per_entity_tag(name_basics, principals, title_basics, as_of_year)
     return top_per_group(counts, "name_id", "genre", "genre_count")
 
 
-def join_left_enrich(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def join_left_enrich(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """Per-person counts with the favourite genre; people without genres keep null genre."""
-    counts = count_per_entity(name_basics, principals, title_basics)
-    favourite = top_tag_per_entity(name_basics, principals, title_basics)
+    counts = count_per_entity(name_basics, principals, title_basics, as_of_year)
+    favourite = top_tag_per_entity(name_basics, principals, title_basics, as_of_year)
     return counts.join(favourite, "name_id", "left").select(
         "name_id", "primary_name", "movie_count", "genre", "genre_count"
     )
@@ -143,18 +153,20 @@ def global_ranking(principals: DataFrame) -> DataFrame:
     return global_row_number(credits, [F.col("credits").desc(), F.col("nconst").asc()], "ranking")
 
 
-def sort_multi_key(name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame) -> DataFrame:
+def sort_multi_key(
+    name_basics: DataFrame, principals: DataFrame, title_basics: DataFrame, as_of_year: int | None = None
+) -> DataFrame:
     """Per-person qualifying credit counts sorted by count descending, id, then name."""
-    counts = count_per_entity(name_basics, principals, title_basics)
+    counts = count_per_entity(name_basics, principals, title_basics, as_of_year)
     return counts.orderBy(F.col("movie_count").desc(), F.col("name_id").asc(), F.col("primary_name").asc_nulls_first())
 
 
 def recent_titles(
-    title_basics: DataFrame, as_of_year: int = film.DEFAULT_AS_OF_YEAR, lookback_years: int = film.LOOKBACK_YEARS
+    title_basics: DataFrame, as_of_year: int | None = None, lookback_years: int = film.LOOKBACK_YEARS
 ) -> DataFrame:
     """Title rows whose start year is at least ``as_of_year - lookback_years`` (the lookback
     threshold), with the threshold they were compared with."""
-    threshold = as_of_year - lookback_years
+    threshold = film.first_recent_year(as_of_year, lookback_years)
     years = lenient_int_cast(title_basics)
     return years.where(F.col("start_year") >= threshold).select(
         "tconst", "start_year", F.lit(threshold).alias("threshold")

@@ -12,32 +12,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.sources.tables import LAYERS, layer_path, normalize_path
+from stratum.sources.paths import file_names
+from stratum.sources.tables import LAYERS, layer_path, table_location
 
 
 def stored_tables(spark: SparkSession, root: str, layer: str) -> list[str]:
     """Names of the table folders directly below ``<root>/<layer>`` (metadata listing)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(normalize_path(f"{root}/{layer}"))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    names = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith(("_", ".")) and not re.search(r"\.__(staging|replaced)-", name):
-            names.append(name)
-    return sorted(names)
+    return [n for n in file_names(spark, layer_path(root, layer, ""), folders=True) if not n.startswith(("_", "."))]
 
 
 def register_layer(spark: SparkSession, root: str, layer: str, tables: Sequence[str] | None = None) -> list[str]:
-    """Create database ``layer`` and (re-)register each of its stored tables; returns names."""
+    """Create database ``layer`` and (re-)register each of its stored tables; returns their names.
+
+    Characters that no catalog name may hold, such as dots, become underscores.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    names = list(tables) if tables is not None else stored_tables(spark, root, layer)
-    for name in names:
-        qualified = f"`{layer}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{layer}.{name}", path=layer_path(root, layer, name), source="parquet")
+    names = []
+    for table in tables if tables is not None else stored_tables(spark, root, layer):
+        name = re.sub(r"\W", "_", table)
+        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        location = table_location(spark, layer_path(root, layer, table))
+        spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")
+        names.append(name)
     return names
 
 
@@ -57,4 +53,3 @@ def register_layers(spark: SparkSession, root: str, layers: Sequence[str] = LAYE
 def run_sql(spark: SparkSession, statement: str) -> DataFrame:
     """Answer an analyst's SQL statement over the registered layer tables."""
     return spark.sql(statement)
-

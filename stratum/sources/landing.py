@@ -26,12 +26,16 @@ DUMP_SUFFIXES = (".tsv.gz", ".tsv")
 CANONICAL_NAMES: Mapping[str, str] = {"title_principals": "principals"}
 
 
-def table_name_of(last_segment: Column) -> Column:
-    """Table fed by a file, from the file's last path segment (null if it is no dump file)."""
-    stem = F.when(
+def base_name_of(last_segment: Column) -> Column:
+    """A dump file's name without its suffix, from its last path segment (null if it is none)."""
+    return F.when(
         last_segment.endswith(".tsv.gz"), last_segment.substr(F.lit(1), F.length(last_segment) - 7)
     ).when(last_segment.endswith(".tsv"), last_segment.substr(F.lit(1), F.length(last_segment) - 4))
-    name = F.regexp_replace(stem, r"\.", "_")
+
+
+def table_name_of(last_segment: Column) -> Column:
+    """Table fed by a delivered file, from its last path segment (null if it is no dump file)."""
+    name = F.regexp_replace(base_name_of(last_segment), r"\.", "_")
     for raw, canonical in CANONICAL_NAMES.items():
         name = F.when(name == raw, F.lit(canonical)).otherwise(name)
     return name
@@ -82,16 +86,17 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def landing_tables(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+def landing_tables(spark: SparkSession, folder: str, delivery_names: bool = False) -> list[tuple[str, str]]:
     """(table_name, path) of every dump file below ``folder``, sorted by table name.
 
+    Tables are named exactly like their file without its suffix, or with ``delivery_names`` by the
+    rule for deliveries (``title.principals.tsv.gz`` feeds ``principals``).
     Raises ``ValueError`` when two files map to one table name.  The listing is metadata
     (one row per file), so it is brought to the driver to drive one read per table.
     """
     files = list_landing_files(spark, folder)
-    named = files.select(
-        "path", table_name_of(F.substring_index(F.col("path"), "/", -1)).alias("table_name")
-    ).where(F.col("table_name").isNotNull())
+    name_of = table_name_of if delivery_names else base_name_of
+    named = files.select("path", name_of(F.substring_index(F.col("path"), "/", -1)).alias("table_name")).where(F.col("table_name").isNotNull())
     found: dict[str, list[str]] = {}
     for row in named.collect():
         found.setdefault(row["table_name"], []).append(row["path"])
@@ -116,3 +121,13 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], separator: st
         .option("mode", "PERMISSIVE")
         .csv(path if isinstance(path, str) else list(path))
     )
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """One dump file, with its rows spread over tasks even if it is compressed.
+
+    A gzip file can only be read from start to end, by one task.  Its rows are dealt out right
+    after decompression, so encoding and writing them is shared.
+    """
+    rows = read_delimited(spark, path)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if path.endswith(".gz") else rows

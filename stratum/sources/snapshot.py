@@ -23,12 +23,12 @@ def read_snapshot_table(spark: SparkSession, folder: str, table: str) -> DataFra
 def snapshot_job(
     fn: Callable[..., DataFrame], *tables: str, **params: object
 ) -> Callable[[SparkSession, str], DataFrame]:
-    """Wrap ``fn(*dump_frames, **params)`` as ``job(spark, folder)`` reading ``tables``."""
+    """Wrap ``fn(*dump_frames, **params)`` as ``job(spark, folder, **params)`` reading ``tables``."""
 
     @functools.wraps(fn)
-    def job(spark: SparkSession, folder: str) -> DataFrame:
+    def job(spark: SparkSession, folder: str, **given: object) -> DataFrame:
         frames = [read_snapshot_table(spark, folder, t) for t in tables]
-        return fn(*frames, **params)
+        return fn(*frames, **(params | given))
 
     job.__doc__ = (fn.__doc__ or "") + f"\n\nReads the snapshot dumps {', '.join(tables)}."
     return job

@@ -1,85 +1,54 @@
 """Layer tables on shared storage: paths, reads, whole-table writes and staged replacement.
 
-A layered store keeps each table at ``<root>/<layer>/<table>`` as unpartitioned Snappy
-Parquet.  ``write_table`` replaces a table with Spark's overwrite mode; ``staged_overwrite``
-writes the new version beside the target first and publishes it only after the write
-succeeded, so a failed write leaves the old version readable.
+A layered store keeps each table at ``<root>/<layer>/<table>``.  ``write_table`` replaces a
+table in place with unpartitioned Snappy Parquet.  ``staged_overwrite`` publishes the new contents as
+a version of their own, so readers never meet a missing or half-written table;
+``read_table`` finds the current contents of either kind.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.session import join_path
+from stratum.sources.paths import normalize_path
+from stratum.sources.versions import VersionStore
 
 LAYERS = ("raw", "processed", "curated")
 
 
-def normalize_path(path: str) -> str:
-    """Collapse doubled slashes (keeping a ``scheme://``) and drop a trailing slash."""
-    scheme, sep, rest = path.partition("://")
-    if not sep:
-        scheme, rest = "", path
-    lead = "/" if rest.startswith("/") else ""
-    body = "/".join(p for p in rest.split("/") if p)
-    return (scheme + "://" if sep else "") + lead + body
-
-
 def layer_path(root: str, layer: str, table: str) -> str:
     """Storage path of ``table`` in ``layer`` under ``root``."""
     return normalize_path(join_path(root, layer, table))
 
 
+def table_location(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current data of the table at ``path``."""
+    folder, _, table = normalize_path(path).rpartition("/")
+    return VersionStore(spark, folder).state()[1].get(table, normalize_path(path))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored Parquet table."""
-    return spark.read.parquet(normalize_path(path))
+    """The current contents of a stored table."""
+    return spark.read.parquet(table_location(spark, path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole with unpartitioned Snappy Parquet."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(normalize_path(path))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
+    target = normalize_path(path)
+    if table_location(df.sparkSession, target) != target:
+        raise ValueError(f"{target} is published in versions; replace it with staged_overwrite")
+    df.write.mode("overwrite").option("compression", "snappy").parquet(target)
 
 
 def staged_overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` so readers never find it empty or half written.
-
-    The new version is written to a sibling staging folder.  Only when that write has
-    succeeded is the old folder moved aside, the staging folder moved into place and the
-    moved-aside old version removed.  A failed write removes the staging folder it made and
-    leaves the target untouched.  On stores where a folder rename is not atomic (object
-    stores) the swap narrows but cannot close the window between the two moves.
-    Returns the published table, read back from ``path``.
+    """Replace the table at ``path`` so readers find either its old or its new contents.
+
+    The new contents are written beside the old ones and become current in one step, after the
+    write has succeeded.  A failed write is removed and leaves the table as it was.  Returns the published
+    table, read back.
     """
-    spark = df.sparkSession
-    target = normalize_path(path)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}.__staging-{token}"
-    fs, target_p, jvm = _fs(spark, target)
-    staging_p = jvm.org.apache.hadoop.fs.Path(staging)
-    try:
-        df.write.mode("errorifexists").option("compression", "snappy").parquet(staging)
-    except Exception:
-        if fs.exists(staging_p):
-            fs.delete(staging_p, True)
-        raise
-    replaced_p = jvm.org.apache.hadoop.fs.Path(f"{target}.__replaced-{token}")
-    had_old = bool(fs.exists(target_p))
-    if had_old and not fs.rename(target_p, replaced_p):
-        fs.delete(staging_p, True)
-        raise OSError(f"could not move the old version of {target} aside")
-    if not fs.rename(staging_p, target_p):
-        if had_old:
-            fs.rename(replaced_p, target_p)
-        raise OSError(f"could not publish the new version of {target}")
-    if had_old:
-        fs.delete(replaced_p, True)
-    return spark.read.parquet(target)
+    folder, _, table = normalize_path(path).rpartition("/")
+    with VersionStore(df.sparkSession, folder).publish() as publication:
+        written = publication.write(table, df)
+    return df.sparkSession.read.parquet(written.path)

@@ -8,6 +8,7 @@ import pytest
 
 from stratum.__main__ import main, resolve_job
 from stratum.plans import catalogue
+from stratum.sources.tables import read_table
 from tests.conftest import assert_same_bag, rows_of, sf_dir
 from tests.test_golden_pipeline import EXPECTED, _landing
 
@@ -22,7 +23,7 @@ def test_full_refresh_command(spark, scratch_dir):
     landing = _landing(scratch_dir)
     store = os.path.join(scratch_dir, "store")
     assert main(["full-refresh", landing, store, "--as-of-year", "2024"], spark=spark) == 0
-    got = {tuple(r) for r in spark.read.parquet(os.path.join(store, "curated", "top_actors")).collect()}
+    got = {tuple(r) for r in read_table(spark, os.path.join(store, "curated", "top_actors")).collect()}
     assert got == EXPECTED
 
 

@@ -14,6 +14,7 @@ from stratum.functions.cleaning import parse_int, split_list
 from stratum.operators.ranking import global_row_number, row_number_within
 from stratum.plans import film, layers
 from stratum.sources.landing import dump_table_name, read_delimited
+from stratum.sources.tables import read_table
 
 PEOPLE = """nconst|primaryName|birthYear|deathYear|primaryProfession|knownForTitles
 nm01|Ada Vale|1970|\\N|actress,producer|tt01,tt02,tt03
@@ -106,7 +107,7 @@ def test_failed_stage_keeps_later_layers(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     layers.full_refresh(spark, landing, store, as_of_year=2024)
     curated = os.path.join(store, "curated", "top_actors")
-    before = sorted(tuple(r) for r in spark.read.parquet(curated).collect())
+    before = sorted(tuple(r) for r in read_table(spark, curated).collect())
     # a clashing second credits file makes landing-to-raw fail before anything is written
     _write(os.path.join(landing, "old", "principals.tsv"), CREDITS)
     try:
@@ -115,7 +116,7 @@ def test_failed_stage_keeps_later_layers(spark, scratch_dir):
     except ValueError:
         raised = True
     assert raised
-    assert sorted(tuple(r) for r in spark.read.parquet(curated).collect()) == before
+    assert sorted(tuple(r) for r in read_table(spark, curated).collect()) == before
 
 
 def test_tsv_cells_are_verbatim(spark, scratch_dir):
@@ -177,11 +178,12 @@ def test_flagship_ignores_input_order_and_partitioning(spark, scratch_dir):
         ("title_basics", os.path.join(landing, "title_basics.tsv.gz")),
         ("principals", os.path.join(landing, "principals.tsv")),
     ]}
-    base = film.top_actors_from_raw(raw["name_basics"], raw["principals"], raw["title_basics"])
+    base = film.top_actors_from_raw(raw["name_basics"], raw["principals"], raw["title_basics"], as_of_year=2024)
     shuffled = film.top_actors_from_raw(
         raw["name_basics"].repartition(5).orderBy(F.rand(3)),
         raw["principals"].repartition(7),
         raw["title_basics"].orderBy(F.desc("tconst")),
+        as_of_year=2024,
     )
     assert {tuple(r) for r in base.collect()} == {tuple(r) for r in shuffled.collect()} == EXPECTED
 

@@ -14,13 +14,13 @@ DUMPS = ["name_basics", "principals", "title_basics"]
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_top_actors_matches_reference_sql(spark, scale):
     folder = sf_dir(scale)
-    got = film.top_actors_job(spark, folder)
+    got = film.top_actors_job(spark, folder, as_of_year=2024)
     assert got.columns == film.TOP_ACTORS_COLUMNS
     assert_same_bag(rows_of(got), duck_rows(load("top_actors"), folder, DUMPS))
 
 
 def test_ranking_is_one_to_n(spark):
-    got = film.top_actors_job(spark, sf_dir("sf0.01"))
+    got = film.top_actors_job(spark, sf_dir("sf0.01"), as_of_year=2024)
     ranks = sorted(r.ranking for r in got.select("ranking").collect())
     assert ranks == list(range(1, len(ranks) + 1))
 

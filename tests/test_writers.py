@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratum.plans import catalogue, quality, snapshots
 from stratum.plans.film import processed_titles
 from stratum.sources.snapshot import read_snapshot_table
-from stratum.sources.tables import write_table
+from stratum.sources.tables import read_table, write_table
 from tests.conftest import assert_same_bag, rows_of, sf_dir
 
 
@@ -32,7 +32,7 @@ def test_title_upsert_keeps_every_title(spark, scratch_dir, buckets):
     merged = snapshots.apply_title_upsert(spark, table, new)
     expected = rows_of(processed_titles(new).distinct())
     assert_same_bag(rows_of(merged.drop("action")), expected)
-    assert_same_bag(rows_of(spark.read.parquet(table)), expected)
+    assert_same_bag(rows_of(read_table(spark, table)), expected)
     before = _files(table)
     again = snapshots.apply_title_upsert(spark, table, new)
     assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}
@@ -46,7 +46,7 @@ def test_title_upsert_after_deletions(spark, scratch_dir):
     fewer = dump.where(F.pmod(F.xxhash64("tconst"), F.lit(4)) != 1)
     for step in (fewer, fewer.withColumn("primaryTitle", F.upper("primaryTitle"))):
         snapshots.apply_title_upsert(spark, table, step)
-        assert_same_bag(rows_of(spark.read.parquet(table)), rows_of(processed_titles(step).distinct()))
+        assert_same_bag(rows_of(read_table(spark, table)), rows_of(processed_titles(step).distinct()))
 
 
 def test_quarantine_splits_rows(spark, scratch_dir):
@@ -78,8 +78,8 @@ def test_bridge_tables_are_published(spark, scratch_dir):
     people = read_snapshot_table(spark, folder, "name_basics")
     titles = read_snapshot_table(spark, folder, "title_basics")
     paths = catalogue.write_bridge_tables(people, titles, scratch_dir)
-    assert_same_bag(rows_of(spark.read.parquet(paths["known_for_pairs"])), rows_of(catalogue.known_for_pairs(people)))
-    assert_same_bag(rows_of(spark.read.parquet(paths["title_genre_bridge"])), rows_of(catalogue.title_genre_bridge(titles)))
+    assert_same_bag(rows_of(read_table(spark, paths["known_for_pairs"])), rows_of(catalogue.known_for_pairs(people)))
+    assert_same_bag(rows_of(read_table(spark, paths["title_genre_bridge"])), rows_of(catalogue.title_genre_bridge(titles)))
 
 
 def test_reregistering_shows_new_rows_and_columns(spark, scratch_dir):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.cleaning import decade_of, null_sentinels
+from stratum.functions.cleaning import decade_of, null_sentinels, split_list
 from stratum.functions.text import text_key
+from stratum.operators.skew import join_lookup
 from stratum.plans.catalogue import title_years
+from stratum.sources.catalog import register_layer
 from stratum.sources.snapshot import snapshot_job
+from stratum.sources.tables import layer_path, staged_overwrite
 
 
 def character_name_counts(principals: DataFrame, title_basics: DataFrame) -> DataFrame:
@@ -65,7 +68,72 @@ def debut_cohort_retention(principals: DataFrame, title_basics: DataFrame) -> Da
     )
 
 
+def short_number(c: Column) -> Column:
+    """The number that one to nine digits spell, white space around them ignored, else null."""
+    digits = F.regexp_extract(c, r"^\s*([0-9]{1,9})\s*\z", 1)
+    return F.when(digits != "", digits).cast("int")
+
+
+def series_season_report(title_episode: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """Episodes, air years and gaps in the episode numbers of each season of every series.
+
+    An episode sent with several parents, seasons or numbers counts under each.  Seasons without a
+    number form one group per series.
+    """
+    episodes = null_sentinels(title_episode.select("tconst", "parentTconst", "seasonNumber", "episodeNumber"))
+    episodes = episodes.where(F.col("parentTconst").isNotNull()).select(
+        F.col("parentTconst").alias("series_id"), short_number(F.col("seasonNumber")).alias("season"),
+        short_number(F.col("episodeNumber")).alias("number"), "tconst",
+    )
+    started = null_sentinels(title_basics.select("tconst", "startYear")).select("tconst", short_number(F.col("startYear")).alias("year"))
+    years = started.where("year is not null").groupBy("tconst").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    seasons = episodes.join(years, "tconst", "left").groupBy("series_id", "season").agg(
+        F.countDistinct("tconst").alias("episodes"),
+        F.max("number").alias("last_number"),
+        F.countDistinct(F.when(F.col("number") > 0, F.col("number"))).alias("numbers"),
+        F.min("first").alias("first_year"),
+        F.max("last").alias("last_year"),
+    )
+    return seasons.select(
+        "series_id", "season", "episodes", "last_number", (F.col("last_number") - F.col("numbers")).alias("missing_numbers"),
+        "first_year", "last_year",
+    )
+
+
+def dashboard_credits(principals: DataFrame, title_basics: DataFrame, name_basics: DataFrame) -> DataFrame:
+    """Every credit row with the attributes of its title and its person, for dashboards.
+
+    Where an id has several rows, each attribute is its smallest present value, so re-sent rows
+    never multiply credits.
+    """
+    credits = null_sentinels(principals.select("tconst", "nconst", "category"))
+    titles = null_sentinels(title_basics.select("tconst", "titleType", "primaryTitle", "startYear", "genres"))
+    people = null_sentinels(name_basics.select("nconst", "primaryName"))
+    by_title = titles.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
+        F.min("titleType").alias("title_type"), F.min("primaryTitle").alias("primary_title"),
+        F.min(short_number(F.col("startYear"))).alias("start_year"), split_list(F.min("genres")).alias("genres"),
+    )
+    by_person = people.where(F.col("nconst").isNotNull()).groupBy("nconst").agg(F.min("primaryName").alias("primary_name"))
+    named = join_lookup(credits, by_person, "nconst", "left")
+    return named.join(by_title, "tconst", "left").select(
+        F.col("tconst").alias("title_id"), F.col("nconst").alias("name_id"), "category",
+        "title_type", "primary_title", "start_year", "genres", "primary_name",
+    )
+
+
+def publish_dashboard_credits(
+    principals: DataFrame, title_basics: DataFrame, name_basics: DataFrame, root: str
+) -> DataFrame:
+    """Write ``dashboard_credits`` to the curated layer and return it as read by name from the catalog."""
+    spark = principals.sparkSession
+    staged_overwrite(dashboard_credits(principals, title_basics, name_basics), layer_path(root, "curated", "dashboard_credits"))
+    register_layer(spark, root, "curated", ["dashboard_credits"])
+    return spark.table("curated.dashboard_credits")
+
+
 character_name_counts_job = snapshot_job(character_name_counts, "principals", "title_basics")
 crew_job_counts_job = snapshot_job(crew_job_counts, "principals")
 title_series_episodes_job = snapshot_job(title_series_episodes, "title_episode")
 debut_cohort_retention_job = snapshot_job(debut_cohort_retention, "principals", "title_basics")
+series_season_report_job = snapshot_job(series_season_report, "title_episode", "title_basics")
+dashboard_credits_job = snapshot_job(dashboard_credits, "principals", "title_basics", "name_basics")

@@ -187,7 +187,7 @@ def _credit_pairs(credits: DataFrame) -> DataFrame:
     )
 
 
-def _known_for_weights(people: DataFrame, credits: DataFrame) -> DataFrame:
+def known_for_weights(people: DataFrame, credits: DataFrame) -> DataFrame:
     """(name_id, primary_name, title_id, w): one row per known-for entry that has credits,
     w = the credit rows of that person on that title.
 
@@ -218,7 +218,7 @@ def top_actors(
     all names of a name_id, once per genre entry of the title row.  People without a
     qualifying credit are absent.  ``ranking`` is 1..N by count, id and name.
     """
-    weighted = _known_for_weights(people, credits)
+    weighted = known_for_weights(people, credits)
     return _rank_weighted_credits(weighted, titles, first_recent_year(as_of_year, lookback_years))
 
 
@@ -384,7 +384,7 @@ def top_actors_per_title_type(
 ) -> DataFrame:
     """The flagship credit counts, ranked separately inside each title type (null a type)."""
     threshold = first_recent_year(as_of_year, lookback_years)
-    weighted = _known_for_weights(people, credits)
+    weighted = known_for_weights(people, credits)
     typed = (
         titles.where(parse_int(F.col("start_year")) >= threshold)
         .where(F.col("title_id").isNotNull())
@@ -450,7 +450,7 @@ def person_credit_counts(
         .agg(F.count(F.lit(1)).alias("q"))
     )
     counts = (
-        _known_for_weights(people, credits)
+        known_for_weights(people, credits)
         .join(recent, "title_id")
         .groupBy("name_id", "primary_name")
         .agg(F.sum(F.col("w") * F.col("q")).alias("movie_count"))

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans import film
+from stratum.plans.history import require_accepted_dump
 from stratum.plans.quality import assert_no_missing_columns
 from stratum.sources.catalog import register_layers
 from stratum.sources.landing import discover_landing_tables, dump_table_name, landing_tables, read_dump
+from stratum.sources.paths import file_names
 from stratum.sources.run_log import RunLog, read_run_log
 from stratum.sources.snapshot import read_snapshot_table, snapshot_job
 from stratum.sources.tables import layer_path, read_table, write_table
@@ -142,17 +144,35 @@ def processed_to_curated(
     return spark.read.parquet(written[0].path)
 
 
+def check_title_dump(spark: SparkSession, landing_folder: str, root: str, max_loss: float, log: RunLog) -> None:
+    """Fail if the landed title dump lost too much against the raw titles stored so far."""
+    stored = file_names(spark, layer_path(root, "raw", "title_basics"), folders=True)
+    dump = dict(landing_tables(spark, landing_folder, delivery_names=True)).get("title_basics")
+    with log.watch("title_dump_gate"):
+        if stored and dump:
+            require_accepted_dump(read_table(spark, layer_path(root, "raw", "title_basics")), read_dump(spark, dump), max_loss)
+
+
 def full_refresh(
-    spark: SparkSession, landing_folder: str, root: str, as_of_year: int | None = None, log: RunLog | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    root: str,
+    as_of_year: int | None = None,
+    log: RunLog | None = None,
+    max_title_loss: float | None = None,
 ) -> DataFrame:
     """Rebuild every layer from one landing snapshot, in order, and register the tables.
 
     landing -> raw, raw -> processed, processed -> curated, then the catalog.  A dump that lacks
     an expected column stops the refresh before the processed layer changes.  An exception
     in a stage is logged and propagates, so later stages do not run and their tables keep their
-    previous version.  Returns the curated ``top_actors`` table.
+    previous version.  With ``max_title_loss`` a title dump that lost a larger share of the titles
+    stored before stops the refresh before any table is replaced.  Returns the curated
+    ``top_actors`` table.
     """
     log = log or RunLog(spark, root)
+    if max_title_loss is not None:
+        check_title_dump(spark, landing_folder, root, max_title_loss, log)
     landing_to_raw(spark, landing_folder, root, delivery_names=True, log=log)
     raw_to_processed(spark, root, log)
     curated = processed_to_curated(spark, root, as_of_year, log)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.sources.paths import file_names
-from stratum.sources.tables import LAYERS, layer_path, table_location
+from stratum.sources.tables import LAYERS, layer_path, table_folders
 
 
 def stored_tables(spark: SparkSession, root: str, layer: str) -> list[str]:
@@ -30,9 +30,17 @@ def register_layer(spark: SparkSession, root: str, layer: str, tables: Sequence[
     names = []
     for table in tables if tables is not None else stored_tables(spark, root, layer):
         name = re.sub(r"\W", "_", table)
-        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        location = table_location(spark, layer_path(root, layer, table))
-        spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")
+        qualified = f"`{layer}`.`{name}`"
+        if spark.catalog.tableExists(qualified):
+            kind = "VIEW" if spark.catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {qualified}")
+        folders = table_folders(spark, layer_path(root, layer, table))
+        if len(folders) == 1:
+            spark.catalog.createTable(f"{layer}.{name}", path=folders[0], source="parquet")
+        else:
+            # rows were appended since the table was written, so its data lies in several folders
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`" for f in folders)
+            spark.sql(f"CREATE VIEW {qualified} AS {parts}")
         names.append(name)
     return names
 

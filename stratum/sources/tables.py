@@ -22,21 +22,21 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return normalize_path(join_path(root, layer, table))
 
 
-def table_location(spark: SparkSession, path: str) -> str:
-    """The folder that holds the current data of the table at ``path``."""
+def table_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the current data of the table at ``path``."""
     folder, _, table = normalize_path(path).rpartition("/")
-    return VersionStore(spark, folder).state()[1].get(table, normalize_path(path))
+    return VersionStore(spark, folder).state()[1].get(table, [normalize_path(path)])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of a stored table."""
-    return spark.read.parquet(table_location(spark, path))
+    return spark.read.parquet(*table_folders(spark, path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole with unpartitioned Snappy Parquet."""
     target = normalize_path(path)
-    if table_location(df.sparkSession, target) != target:
+    if table_folders(df.sparkSession, target) != [target]:
         raise ValueError(f"{target} is published in versions; replace it with staged_overwrite")
     df.write.mode("overwrite").option("compression", "snappy").parquet(target)
 

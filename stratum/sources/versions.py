@@ -1,7 +1,7 @@
 """Tables published in versions, so readers switch to new contents in one step.
 
 A folder of tables keeps a log with one small file per switch.  Each file names a version and,
-for every table of the folder, where that version's data lies.  New data is written beside the
+for every table of the folder, the folders that hold that version's data.  New data is written beside the
 old, and only then does a new log file make it current: a reader sees either all tables as
 before or all tables as after.  Data is never changed in place, so a reader who has begun keeps
 the version it began with, and any earlier version can be read or made current again.
@@ -47,6 +47,12 @@ class Publication:
     store: VersionStore
     version: int
     written: list[TableWrite] = field(default_factory=list)
+    added: set[str] = field(default_factory=set)
+
+    def append(self, table: str, rows: DataFrame) -> TableWrite:
+        """Add rows to ``table``; the data it has stays as it is and is not copied."""
+        self.added.add(table)
+        return self.write(table, rows)
 
     def write(self, table: str, rows: DataFrame) -> TableWrite:
         """Write the new contents of ``table``; rows are counted while they are written."""
@@ -73,7 +79,7 @@ class VersionStore:
         names = [n for n in file_names(self.spark, log) if n.endswith(".json")]
         return [(*map(int, n.removesuffix(".json").split("-")), join_path(log, n)) for n in names]
 
-    def _tables(self, path: str) -> dict[str, str] | None:
+    def _tables(self, path: str) -> dict[str, list[str]] | None:
         """The tables of one log file, None while it is still being written."""
         fs, handle = file_system(self.spark, path)
         stream = fs.open(handle)
@@ -84,11 +90,11 @@ class VersionStore:
         finally:
             stream.close()
 
-    def state(self, version: int | None = None) -> tuple[int, dict[str, str]]:
+    def state(self, version: int | None = None) -> tuple[int, dict[str, list[str]]]:
         """A version's number and table folders; by default the current one, 0 if none is published."""
         for _, number, path in reversed(self._switches()):
             if version in (None, number) and (tables := self._tables(path)) is not None:
-                return number, {t: join_path(self.folder, p) for t, p in tables.items()}
+                return number, {t: [join_path(self.folder, p) for p in places] for t, places in tables.items()}
         if version is not None:
             raise ValueError(f"{self.folder} has no version {version}")
         return 0, {}
@@ -102,11 +108,11 @@ class VersionStore:
         number, tables = self.state(version)
         if table not in tables:
             raise ValueError(f"{self.folder} has no table {table} in version {number}")
-        return self.spark.read.parquet(tables[table])
+        return self.spark.read.parquet(*tables[table])
 
-    def _switch(self, version: int, tables: dict[str, str]) -> None:
+    def _switch(self, version: int, tables: dict[str, list[str]]) -> None:
         last = max((s for s, _, _ in self._switches()), default=0)
-        relative = {t: p.removeprefix(self.folder + "/") for t, p in tables.items()}
+        relative = {t: [p.removeprefix(self.folder + "/") for p in places] for t, places in tables.items()}
         fs, handle = file_system(self.spark, join_path(self.folder, LOG_FOLDER, f"{last + 1:06d}-{version:06d}.json"))
         # creating without overwriting fails if another publisher took the same place
         stream = fs.create(handle, False)
@@ -124,9 +130,10 @@ class VersionStore:
         publication = Publication(self, max(self.versions(), default=0) + 1)
         try:
             yield publication
-            written = {w.table: w.path for w in publication.written}
-            if written:
-                self._switch(publication.version, tables | written)
+            for w in publication.written:
+                tables[w.table] = [*(tables.get(w.table, []) if w.table in publication.added else []), w.path]
+            if publication.written:
+                self._switch(publication.version, tables)
         except BaseException:
             for w in publication.written:
                 fs, handle = file_system(self.spark, w.path)
@@ -140,5 +147,5 @@ class VersionStore:
     def unused_folders(self, keep: int) -> list[str]:
         """Data folders that neither the current nor the last ``keep`` versions need."""
         recent = [self.state()[1], *(self.state(v)[1] for v in self.versions()[-keep:])]
-        every = {p for v in self.versions() for p in self.state(v)[1].values()}
-        return sorted(every - {p for tables in recent for p in tables.values()})
+        every = {p for v in self.versions() for places in self.state(v)[1].values() for p in places}
+        return sorted(every - {p for tables in recent for places in tables.values() for p in places})

@@ -11,7 +11,7 @@ with the changes, not with the whole result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +25,25 @@ BATCH_COLUMN = "micro_batch"
 
 
 def write_changelog(
-    updates: DataFrame, sink: str, checkpoint: str, name: str | None = None, available_now: bool = True
+    updates: DataFrame,
+    sink: str,
+    checkpoint: str,
+    name: str | None = None,
+    available_now: bool = True,
+    then: Callable[[SparkSession], None] | None = None,
 ) -> StreamingQuery:
     """Start writing ``updates`` (an update-mode aggregation) to a changelog at ``sink``.
 
     With ``available_now`` the query processes everything available and stops; otherwise it
-    keeps running with the default trigger.
+    keeps running with the default trigger.  ``then`` runs after each stored micro-batch, and again if
+    the batch is replayed.
     """
     target = normalize_path(sink)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        if then:
+            then(batch.sparkSession)
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -52,6 +53,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(UTC).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.ranking import top_per_group
+from stratum.operators.skew import join_lookup
 from stratum.session import IterationStore
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,28 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
+def triangle_counts(pairs: DataFrame) -> DataFrame:
+    """(n, neighbours, triangles) of every node of the undirected edges (a, b) with a < b.
+
+    Each edge points from the node with fewer neighbours to the one with more.  No node then has more
+    than about the square root of twice the edges pointing away from it, so pairing those finds every
+    triangle once, at its least connected corner, without pairing the neighbours of a hub.
+    """
+    store = IterationStore(pairs.sparkSession, "triangles")
+    edges = store.pin(pairs.select("a", "b"))
+    ends = edges.select(F.col("a").alias("n")).unionByName(edges.select(F.col("b").alias("n")))
+    degrees = store.pin(ends.groupBy("n").agg(F.count(F.lit(1)).alias("neighbours")), keep_previous=True)
+    with_a = join_lookup(edges, degrees.withColumnsRenamed({"n": "a", "neighbours": "a_n"}), "a")
+    both = join_lookup(with_a, degrees.withColumnsRenamed({"n": "b", "neighbours": "b_n"}), "b")
+    a, b = F.struct(F.col("a_n").alias("k"), F.col("a").alias("n")), F.struct(F.col("b_n").alias("k"), F.col("b").alias("n"))
+    pointed = store.pin(both.select(F.least(a, b)["n"].alias("src"), F.greatest(a, b).alias("dst")), keep_previous=True)
+    wedges = pointed.join(pointed.select("src", F.col("dst").alias("far")), "src").where("dst < far")
+    closing = pointed.select(F.col("src").alias("near"), F.col("dst.n").alias("last"))
+    closed = wedges.select("src", F.col("dst.n").alias("near"), F.col("far.n").alias("last")).join(closing, ["near", "last"])
+    corners = closed.select(F.explode(F.array("src", "near", "last")).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(corners, "n", "left").select("n", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
 def connected_components(members: DataFrame) -> DataFrame:
     """(n, component): the smallest node id (text order) reachable through shared groups.
 

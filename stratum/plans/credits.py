@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.cleaning import decade_of, null_sentinels, split_list
+from stratum.functions.cleaning import decade_of, null_sentinels, short_number, split_list
 from stratum.functions.text import text_key
 from stratum.operators.skew import join_lookup
 from stratum.plans.catalogue import title_years
@@ -68,12 +68,6 @@ def debut_cohort_retention(principals: DataFrame, title_basics: DataFrame) -> Da
     )
 
 
-def short_number(c: Column) -> Column:
-    """The number that one to nine digits spell, white space around them ignored, else null."""
-    digits = F.regexp_extract(c, r"^\s*([0-9]{1,9})\s*\z", 1)
-    return F.when(digits != "", digits).cast("int")
-
-
 def series_season_report(title_episode: DataFrame, title_basics: DataFrame) -> DataFrame:
     """Episodes, air years and gaps in the episode numbers of each season of every series.
 

@@ -203,26 +203,20 @@ def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Iterates the neighbourhood h-index: starting from the degree, a node's value becomes
     the largest h such that h neighbours have a value of at least h; the fixed point is the
-    core number.  Neighbour values are capped at the node's own value, so the per-node work
-    is bounded by the number of distinct values, not by the degree.
+    core number.  Each round joins the edges once and counts equal neighbour values before the
+    shuffle, so the per-node work is bounded by the number of distinct values, not by the degree.
     """
     e_store, h_store = _stores(edges, "cores", "edges", "values")
     e = e_store.pin(edges.select("src", "dst"))
     degree = e.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("h"))
     h = h_store.pin(nodes.join(degree, "n", "left").fillna(0, ["h"]))
     while True:
-        own = h.select(F.col("n").alias("src"), F.col("h").alias("own"))
-        theirs = h.select(F.col("n").alias("dst"), F.col("h").alias("theirs"))
-        capped = (
-            e.join(theirs, "dst").join(own, "src")
-            .select("src", F.least("theirs", "own").alias("v"))
-            .groupBy("src", "v").agg(F.count(F.lit(1)).alias("k"))
-        )
-        at_least = Window.partitionBy("src").orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        values = e.join(h.select(F.col("n").alias("src"), "h"), "src")
+        counts = values.groupBy(F.col("dst").alias("n"), "h").agg(F.count(F.lit(1)).alias("k"))
+        at_least = Window.partitionBy("n").orderBy(F.col("h").desc()).rowsBetween(Window.unboundedPreceding, 0)
         hindex = (
-            capped.withColumn("c", F.sum("k").over(at_least))
-            .groupBy(F.col("src").alias("n"))
-            .agg(F.max(F.least("v", "c")).alias("new_h"))
+            counts.select("n", F.least("h", F.sum("k").over(at_least)).alias("reached"))
+            .groupBy("n").agg(F.max("reached").alias("new_h"))
         )
         new = h_store.pin(h.join(hindex, "n", "left").select("n", F.coalesce("new_h", F.lit(0)).alias("new_h"), "h"))
         changed = new.where(F.col("new_h") != F.col("h")).count()

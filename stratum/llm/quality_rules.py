@@ -7,7 +7,9 @@ the spread of its own kind.  All work is done by built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.common import read_table, unused_name
@@ -18,8 +20,10 @@ SYMBOLS = "#*$%&|<>"
 LIMITED = {"symbol_rate": 0.05, "long_words": 2.0, "duplicate_lines": 0.3, "repeated_words": 0.2, "capitals": 0.1}
 #: Quartile distances above the upper quartile from which on a document is an outlier.
 FENCE = 3.0
-#: Groups with fewer documents take the limits of their language, then those of all documents.
-LEAST_GROUP = 50
+#: Documents at which a group's own limit and that of the wider group count alike.
+EVEN_GROUP = 50
+#: Ratio of the borders of a sketch's bins, and the bin of values that are zero.
+BIN_STEP, NOTHING = 1.02, -1_000_000
 
 
 def _window_keys(words: Column, n: Column, bits: Column) -> Column:
@@ -107,39 +111,56 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, limits): upper limits of each measure for each group of documents.
+def _quartiles(counts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, measure, n, upper limit) of the sketches merged by ``keys``.
 
-    One quantile sketch per group and measure is built where the rows are; the sketches of the
-    groups are then merged into those of their language and of all documents, which small
-    groups use instead of their own.
+    A quartile is the middle of the bin that holds it, so it is off by half a bin at most.
     """
-    groups = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(k) for k, r in _rates().items())
+    merged = counts.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
+    sketch = Window.partitionBy(*keys, "measure")
+    merged = merged.select(
+        *keys, "measure", "bin", F.sum("n").over(sketch).alias("of"), F.sum("n").over(sketch.orderBy("bin")).alias("upto")
     )
 
-    def merged(*keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *(F.kll_merge_agg_double(k).alias(k) for k in LIMITED)
-        )
-
-    def limits(name: str) -> Column:
-        def limit(k: str) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.25, 0.75))
-            return (high + F.greatest(FENCE * (high - low), F.lit(LIMITED[k]))).alias(k)
-
-        return F.struct(*(limit(k) for k in LIMITED)).alias(name)
-
-    by_language = merged("lang").select(F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), limits("lang_limits"))
-    overall = merged().select(limits("all_limits"))
-    own = groups.select("lang", "source", "n", limits("own_limits"))
-    joined = own.join(by_language, own["lang"].eqNullSafe(by_language["of_lang"])).join(F.broadcast(overall))
-    chosen = (
-        F.when(F.col("n") >= LEAST_GROUP, F.col("own_limits"))
-        .when(F.col("lang_n") >= LEAST_GROUP, F.col("lang_limits"))
-        .otherwise(F.col("all_limits"))
+    def quartile(k: int) -> Column:
+        found = F.min(F.when(4 * F.col("upto") >= k * F.col("of"), F.col("bin")))
+        return F.when(found == NOTHING, 0.0).otherwise(F.pow(F.lit(BIN_STEP), found + 0.5))
+
+    found = merged.groupBy(*keys, "measure").agg(F.max("of").alias("n"), quartile(1).alias("low"), quartile(3).alias("high"))
+    least = F.create_map(*(F.lit(x) for item in LIMITED.items() for x in item))[F.col("measure")]
+    return found.select(*keys, "measure", "n", (F.col("high") + F.greatest(FENCE * (F.col("high") - F.col("low")), least)).alias("limit"))
+
+
+def adaptive_limits(measured: DataFrame) -> DataFrame:
+    """(of_lang, of_source, limits): upper limit of each measure for each group of documents.
+
+    A quantile sketch counts the documents of a group in bins of fixed, logarithmic width, so
+    sketches merge by addition and give the same quartiles on every run.  The sketches of the
+    groups are merged into those of their language and of all documents.  A limit leans on the
+    wider group in proportion to how few documents the narrower one has.
+    """
+    bins = (
+        F.struct(F.lit(k).alias("measure"), F.when(r > 0, F.floor(F.log(r) / math.log(BIN_STEP))).otherwise(NOTHING).alias("bin"))
+        for k, r in _rates().items()
+    )
+    counts = measured.select("lang", "source", F.explode(F.array(*bins)).alias("b"))
+    counts = counts.groupBy("lang", "source", "b.measure", "b.bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = IterationStore(measured.sparkSession, "quality-sketches").pin(counts)
+
+    def blend(n: str, narrow: Column, wide: Column) -> Column:
+        return (F.col(n) * narrow + EVEN_GROUP * wide) / (F.col(n) + EVEN_GROUP)
+
+    overall = _quartiles(counts).select("measure", F.col("limit").alias("all_limit"))
+    by_language = _quartiles(counts, "lang").join(F.broadcast(overall), "measure")
+    by_language = by_language.select(
+        F.col("lang").alias("of_lang"), F.col("measure").alias("of_measure"),
+        blend("n", F.col("limit"), F.col("all_limit")).alias("lang_limit"),
     )
-    return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), chosen.alias("limits"))
+    own = _quartiles(counts, "lang", "source")
+    same = own["lang"].eqNullSafe(by_language["of_lang"]) & (own["measure"] == by_language["of_measure"])
+    limit = F.struct("measure", blend("n", F.col("limit"), F.col("lang_limit")).alias("limit"))
+    limits = own.join(by_language, same).groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"))
+    return limits.agg(F.map_from_entries(F.collect_list(limit)).alias("limits"))
 
 
 def apply_quality_rules(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
@@ -159,7 +180,7 @@ def apply_quality_rules(docs: DataFrame, carry: list[str], text: str = "text") -
     limits = adaptive_limits(measured.where(~F.col("base_failed")))
     outlier = F.lit(False)
     for name, rate in _rates().items():
-        outlier = outlier | F.coalesce(rate > F.col(f"limits.{name}"), F.lit(False))
+        outlier = outlier | F.coalesce(rate > F.col("limits")[name], F.lit(False))
     same = measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"])
     return measured.join(limits, same, "left").select(
         F.col("doc").dropFields(kind).alias("doc"), "n_words", "word_chars", "n_symbols", "n_dup_lines",

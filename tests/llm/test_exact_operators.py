@@ -65,6 +65,33 @@ def test_quality_limits_reject_outliers_only(spark):
     assert kept == set(range(300))
 
 
+def test_adaptive_limits_follow_exact_quartiles(spark):
+    """Limits of large, small and null groups equal blended exact quartiles, on every run alike."""
+    r, groups = random.Random(12), {("en", "a"): 400, ("en", "b"): 30, ("de", "a"): 1, (None, None): 60}
+    rows = [(*g, 100, r.randint(300, 900), r.choice((0, 0, 3, 40)), 0, 0, 9, r.randint(0, 50)) for g, n in groups.items() for _ in range(n)]
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals".split()
+    measured = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{n} long" for n in names))
+
+    def limit(chosen, value, least):
+        values = sorted(map(value, chosen))
+        low, high = (values[-(-k * len(values) // 4) - 1] for k in (1, 3))
+        return high + max(quality_rules.FENCE * (high - low), least)
+
+    def blended(n, own, wide):
+        return (n * own + quality_rules.EVEN_GROUP * wide) / (n + quality_rules.EVEN_GROUP)
+
+    found = {(x.of_lang, x.of_source): x.limits for x in quality_rules.adaptive_limits(measured).collect()}
+    again = {(x.of_lang, x.of_source): x.limits for x in quality_rules.adaptive_limits(measured.repartition(7)).collect()}
+    assert found == again and found.keys() == groups.keys()
+    for name, value in {"long_words": lambda x: x[3] / 100, "symbol_rate": lambda x: x[4] / x[3], "capitals": lambda x: x[8] / x[3]}.items():
+        least = quality_rules.LIMITED[name]
+        for (lang, source), n in groups.items():
+            of_lang = [x for x in rows if x[0] == lang]
+            wide = blended(len(of_lang), limit(of_lang, value, least), limit(rows, value, least))
+            own = limit([x for x in of_lang if x[1] == source], value, least)
+            assert found[lang, source][name] == pytest.approx(blended(n, own, wide), rel=0.06)
+
+
 def test_quality_keeps_columns_and_empty_tables(odd_docs, no_docs):
     assert quality_rules.keep_good_documents(odd_docs).columns == odd_docs.columns
     assert quality_rules.keep_good_documents(no_docs).count() == 0

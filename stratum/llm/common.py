@@ -93,7 +93,11 @@ def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(beta[0], 0.0)), float(beta[1])
 
 
-def stable_sample(docs: DataFrame, size: int, key: str) -> DataFrame:
-    """About ``size`` rows at most, spread over the whole table and the same on every run."""
-    share = min(1.0, size / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share)).limit(size)
+def sampled(docs: DataFrame, size: int, key: str, most: float = 1.0) -> Column:
+    """True for about ``size`` rows of ``docs``, a share of ``most`` at most.
+
+    The rows are spread over the whole table and the same on every run.  Rows with equal keys
+    go together.
+    """
+    share = min(most, size / max(1, docs.count()))
+    return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share)

@@ -20,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.common import calibrate, is_held_out, read_table, stable_sample, text_slices
+from stratum.llm.common import calibrate, is_held_out, read_table, sampled, text_slices
 
 ORDER, DISCOUNT = 4, 0.75
-#: Documents that the confidence is calibrated on at most, and its threshold for acceptance.
-SAMPLE, ACCEPT = 4_000, 0.5
-#: Words whose scores a task remembers.
-MEMORY = 400_000
+#: About how many documents the confidence is calibrated on, the largest share of all that these
+#: may be, and the confidence from which on a language is accepted.
+SAMPLE, SHARE, ACCEPT = 4_000, 0.2, 0.5
+#: Characters in the words whose scores a task remembers.
+MEMORY = 4_000_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 START, END = "\x01", "\x02"
@@ -102,16 +103,18 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.known, self.scores = model, {}, np.zeros((0, len(model.languages) + 1))
+        self.held = 0
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character under each language; NaN for texts without a letter."""
         words = [LETTERS.findall(t.lower()) for t in texts]
         words = [w if any(map(str.isalpha, w)) else [] for w in words]
-        if len(self.known) > MEMORY:
-            self.known, self.scores = {}, self.scores[:0]
+        if self.held > MEMORY:
+            self.known, self.scores, self.held = {}, self.scores[:0], 0
         if new := list(set().union(*words).difference(self.known)):
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
+            self.held += sum(map(len, new))
         out = np.full((len(texts), len(self.model.languages)), np.nan)
         for i, ws in enumerate(words):
             if ws:
@@ -120,46 +123,68 @@ class Scorer:
         return out
 
 
-def count_sequences(docs: DataFrame, lang: str, text: str) -> DataFrame:
-    """(lang, sequence, n) over whole texts, counted per task before the shuffle."""
+def count_sequences(rows: DataFrame) -> DataFrame:
+    """(lang, sequence, n, n_aside) over whole texts, counted per task before the shuffle.
+
+    ``rows`` has the columns lang, body and aside; ``n_aside`` counts the texts set aside only.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            words: dict[str, Counter] = {}
-            for language, body in zip(batch.column("lang").to_pylist(), batch.column("body").to_pylist()):
-                words.setdefault(language, Counter()).update(LETTERS.findall(body.lower()))
-            for language, found in words.items():
+            words: dict[tuple[str, bool], Counter] = {}
+            for language, aside, body in zip(*(batch.column(c).to_pylist() for c in ("lang", "aside", "body"))):
+                words.setdefault((language, aside), Counter()).update(LETTERS.findall(body.lower()))
+            for (language, aside), found in words.items():
                 if found:
                     keys, lengths = sequences(list(found))
                     keys, of = np.unique(keys, return_inverse=True)
                     n = np.bincount(of, np.repeat(np.array(list(found.values())), lengths)).astype(np.int64)
-                    columns = [pa.array([language] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "sequence", "n"])
+                    columns = [pa.array([language] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n), pa.array(n * aside)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "sequence", "n", "n_aside"])
 
-    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("body")).where("lang is not null and body is not null")
-    counts = rows.mapInArrow(count, "lang string, sequence long, n long")
-    return counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
+    counts = rows.select("lang", "body", "aside").mapInArrow(count, "lang string, sequence long, n long, n_aside long")
+    return counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n"), F.sum("n_aside").alias("n_aside"))
 
 
-def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel | None:
-    """Models of all languages in ``docs``; None if no document has a language and letters."""
-    counts = count_sequences(docs, lang, text).toArrow()
-    if not counts.num_rows:
-        return None
-    names, sequence, n = (counts.column(c) for c in ("lang", "sequence", "n"))
-    languages, sequence = sorted(names.unique().to_pylist()), sequence.to_numpy().view(np.uint64)
-    of, n = pc.index_in(names, pa.array(languages)).to_numpy(), n.to_numpy().astype(float)
+def fit(names: list[str], of: np.ndarray, sequence: np.ndarray, n: np.ndarray) -> LanguageModel:
+    """Models of all languages from sequence counts; ``of`` gives the place of each one's language in ``names``."""
     keys = np.unique(sequence)
     symbols = len(np.unique(keys & np.uint64(0xFFFF))) + 1
-    models = []
-    for i in range(len(languages)):
+    languages, models = np.unique(of), []
+    for i in languages:
         own = np.flatnonzero(of == i)
         own = own[np.argsort(sequence[own])]
         models.append(KneserNey(sequence[own], n[own], symbols))
     logs = np.stack([np.log(m.probability(keys)) for m in models], axis=1)
-    model = LanguageModel(languages, models, keys, logs)
-    sample = stable_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), SAMPLE, text)
-    return _calibrated(model, sample.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("body")))
+    return LanguageModel([names[i] for i in languages], models, keys, logs)
+
+
+def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel | None:
+    """Models of all languages in ``docs``; None if no document has a language and letters.
+
+    The confidence is calibrated on documents set aside, scored by models that never saw them.
+    The models returned count every document.
+    """
+    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("body")).where("lang is not null and body is not null")
+    rows = rows.withColumn("aside", sampled(rows, SAMPLE, "body", SHARE))
+    counts = count_sequences(rows).toArrow()
+    if not counts.num_rows:
+        return None
+    names = sorted(counts.column("lang").unique().to_pylist())
+    of = pc.index_in(counts.column("lang"), pa.array(names)).to_numpy()
+    sequence = counts.column("sequence").to_numpy().view(np.uint64)
+    n, aside = (counts.column(c).to_numpy().astype(float) for c in ("n", "n_aside"))
+    model, seen = fit(names, of, sequence, n), n > aside
+    if not seen.any() or not aside.any():
+        return model
+    # copies of one text say the same, so each counts once
+    sample = rows.where("aside").select("lang", "body").distinct()
+    unseen = fit(names, of[seen], sequence[seen], (n - aside)[seen])
+    found = np.array(sorted(map(tuple, margins(unseen, sample).collect())))
+    if not len(found):
+        return model
+    slope, offset = calibrate(found[:, 0], found[:, 1])
+    return replace(model, slope=slope, offset=offset)
 
 
 def margins(model: LanguageModel, sample: DataFrame) -> DataFrame:
@@ -180,15 +205,6 @@ def margins(model: LanguageModel, sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(measure, "margin double, right double")
 
 
-def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Fit the confidence to how often a language is right at each margin to the next best."""
-    rows = np.array(sorted(map(tuple, margins(model, sample).collect())))
-    if not len(rows):
-        return model
-    slope, offset = calibrate(rows[:, 0], rows[:, 1])
-    return replace(model, slope=slope, offset=offset)
-
-
 def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lang_pred, score, accepted, cross_entropy), one row per document.
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from stratum.llm.common import calibrate, is_held_out, labelled_sample, read_table, text_slices, words_of
 from stratum.session import IterationStore
 
-#: Labelled documents that the model learns from at most, and tokens that it keeps at most.
-SAMPLE, VOCABULARY = 20_000, 50_000
+#: Labelled documents that the model learns from at most.
+SAMPLE = 20_000
 #: Weight of the prior in tokens, least log-odds and z-score of a kept token, cost of a word.
 PRIOR, LEAST_ODDS, LEAST_Z, DRIFT = 1000.0, 3.0, 4.0, 0.2
 #: Toxic occurrences that a token needs to be considered.
@@ -121,7 +121,7 @@ def token_weights(counts: list[tuple[bytes, int, int]], n_toxic: int, n_other: i
         z = odds / math.sqrt(1 / (a + prior) + 1 / (b + prior))
         if odds > LEAST_ODDS and z > LEAST_Z:
             found.append((-z, token, odds))
-    return {token: odds for _, token, odds in sorted(found)[:VOCABULARY]}
+    return {token: odds for _, token, odds in sorted(found)}
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

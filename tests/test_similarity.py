@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.functions.text import normalise_text
-from stratum.operators.similarity import prefix_filter_pairs, shared_token_pairs
+from stratum.operators.similarity import _token_groups, prefix_filter_pairs, shared_token_pairs, small_set_pairs
 from stratum.plans import similarity
 from tests.conftest import sf_dir
 
@@ -97,3 +99,29 @@ def test_prefix_filter_equals_shared_token_pairs_on_odd_sets(spark):
         one = {(r.id_a, r.id_b, round(r.jaccard, 9)) for r in prefix_filter_pairs(df, t).collect()}
         two = {(r.id_a, r.id_b, round(r.jaccard, 9)) for r in shared_token_pairs(df, t).collect()}
         assert one == two
+
+
+def test_small_sets_equal_brute_force_at_all_sizes(spark):
+    # made-up sets from few words, each with copies and changed forms, on both sides of the limit for small sets
+    r, sets = random.Random(5), []
+    for size in [*range(4, 20)] * 3:
+        base = r.sample(range(40), size)
+        sets += [base, base, base[1:], base[2:], [*base[1:], 41], [*base, 42, 43]]
+    rows = [(f"s{i:03}", i % 2, sorted({f"w{w}" for w in s})) for i, s in enumerate(sets) if len(s) >= 4]
+    pairs = small_set_pairs(spark.createDataFrame(rows, "id string, block int, tokens array<string>"), 0.8, 4)
+    found = [(p.id_a, p.id_b, round(p.jaccard, 9)) for p in pairs.collect()]
+    expected = {
+        (a, b, round(_jaccard(set(x), set(y)), 9))
+        for (a, i, x), (b, j, y) in combinations(rows, 2) if i == j and _jaccard(set(x), set(y)) >= 0.8
+    }
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_sets_with_one_common_word_are_not_compared(spark):
+    # made-up titles: dozens share each word, but no two titles are alike
+    rows = [(f"t{i:04}", 0, sorted([f"a{i % 30}", f"b{i // 30 % 30}", f"c{i % 7}", f"d{i % 11}"])) for i in range(900)]
+    pairs = small_set_pairs(spark.createDataFrame(rows, "id string, block int, tokens array<string>"), 0.8, 4)
+    assert pairs.count() == 0
+    groups = _token_groups(F.col("tokens"), F.size("tokens"), 0.8, 4)
+    keys = spark.createDataFrame(rows, "id string, block int, tokens array<string>").select(F.explode(groups).alias("key"))
+    assert keys.groupBy("key").count().where("count > 1").count() == 0

@@ -33,6 +33,18 @@ def test_core_numbers_triangle_with_tail(spark):
     assert cores == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 0}
 
 
+def test_only_edges_in_triangles_are_joined_to_common_neighbours(spark):
+    # made-up edges: 1 points to 40 nodes, of which only 2 and 3 are linked
+    edges = spark.createDataFrame([(1, i) for i in range(2, 42)] + [(2, 3)], "src int, dst int")
+    assert [tuple(r) for r in graph.common_neighbours(edges).collect()] == [(1, 2, [3])]
+
+
+def test_triangles_of_two_that_share_an_edge(spark):
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("b", "d"), ("c", "d"), ("d", "e")], "a string, b string")
+    found = {r.n: (r.neighbours, r.triangles) for r in graph.triangle_counts(pairs).collect()}
+    assert found == {"a": (2, 1), "b": (3, 2), "c": (3, 2), "d": (3, 1), "e": (1, 0)}
+
+
 def test_pagerank_star_with_isolated_node(spark):
     pairs = spark.createDataFrame([("hub", x) for x in "pqrs"], "a string, b string")
     nodes = spark.createDataFrame([(x,) for x in ["hub", "p", "q", "r", "s", "lone"]], "n string")

@@ -16,9 +16,13 @@ from stratum.sources.paths import file_names
 from stratum.sources.tables import LAYERS, layer_path, table_folders
 
 
+#: Folders that are no tables: hidden ones, and what an interrupted replacement left beside its table.
+NO_TABLE = re.compile(r"[_.]|.*\.__(staging|replaced)-")
+
+
 def stored_tables(spark: SparkSession, root: str, layer: str) -> list[str]:
     """Names of the table folders directly below ``<root>/<layer>`` (metadata listing)."""
-    return [n for n in file_names(spark, layer_path(root, layer, ""), folders=True) if not n.startswith(("_", "."))]
+    return [n for n in file_names(spark, layer_path(root, layer, ""), folders=True) if not NO_TABLE.match(n)]
 
 
 def register_layer(spark: SparkSession, root: str, layer: str, tables: Sequence[str] | None = None) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratum.operators import graph
 from stratum.operators.ranking import global_row_number, top_k_per_group, top_per_group
 from stratum.plans.sketches import approx_heavy_hitter_people
+from stratum.session import IterationStore
 
 
 def _members(spark, rows):
@@ -33,6 +34,28 @@ def test_core_numbers_triangle_with_tail(spark):
     assert cores == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 0}
 
 
+def test_core_numbers_follow_few_changes_along_a_path(spark):
+    # made-up graph: the values of a path fall from its ends inwards while 20 separate pairs stay as they are
+    pairs = [(i, i + 1) for i in range(1, 8)] + [(i, i + 1) for i in range(100, 140, 2)] + [(200, 201), (200, 202), (201, 202)]
+    edges = graph.both_directions(spark.createDataFrame(pairs, "a int, b int"))
+    cores = {r.n: r.core for r in graph.core_numbers(edges, edges.select(F.col("src").alias("n")).distinct()).collect()}
+    assert cores == {n: 2 if n >= 200 else 1 for pair in pairs for n in pair}
+
+
+def test_rounds_leave_the_lists_of_neighbours_in_place(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LIST", 10)
+    edges = spark.createDataFrame([(0, i) for i in range(1, 101)] + [(i, 0) for i in range(1, 101)], "src int, dst int")
+    store = IterationStore(spark, "lists")
+    lists = graph.neighbour_lists(edges, store)
+    assert lists.where("n = 0").count() > 5
+    sent = graph._sent(lists, spark.range(101).select(F.col("id").cast("int").alias("n"), F.lit(1).alias("v")))
+    assert sent.where("n = 0").count() == sent.where("n > 0").count() == 100
+    # only the values are exchanged
+    assert sent._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    store.drop()
+    assert not [t for t in spark.catalog.listTables("default") if t.name.startswith("lists_")]
+
+
 def test_only_edges_in_triangles_are_joined_to_common_neighbours(spark):
     # made-up edges: 1 points to 40 nodes, of which only 2 and 3 are linked
     edges = spark.createDataFrame([(1, i) for i in range(2, 42)] + [(2, 3)], "src int, dst int")

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ def count_slice(langs: list[str], sources: list[str], texts: list[bytes]) -> tup
     """
     groups: dict[tuple[str, str], int] = {}
     of = np.array([groups.setdefault(g, len(groups)) for g in zip(langs, sources)], dtype=np.int64)
-    split = [t.translate(LETTERS).split() for t in texts]
-    sizes = [len(ws) for ws in split]
-    words = pa.array([w for ws in split for w in ws], pa.binary()).dictionary_encode()
+    # words stay in Arrow memory, where they take a fraction of what Python objects do
+    split = pc.ascii_split_whitespace(pa.array([t.translate(LETTERS).strip() or None for t in texts], pa.large_string()))
+    sizes = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+    words = split.flatten().dictionary_encode()
     ids, width = words.indices.to_numpy().astype(np.int64), max(1, len(words.dictionary))
     keys, occurrences = np.unique(np.repeat(of, sizes) * width + ids, return_counts=True)
     seen = np.unique(np.repeat(np.arange(len(texts)), sizes) * width + ids)
@@ -47,7 +49,7 @@ def count_slice(langs: list[str], sources: list[str], texts: list[bytes]) -> tup
     group = np.concatenate([keys // width, np.arange(len(groups))])
     names = [pa.array([g[i] for g in groups], pa.string()).take(pa.array(group)) for i in (0, 1)]
     none = np.zeros(len(groups), dtype=np.int64)
-    found = pa.concat_arrays([words.dictionary.take(pa.array(keys % width)), pa.nulls(len(groups), pa.binary())])
+    found = pa.concat_arrays([words.dictionary.take(pa.array(keys % width)), pa.nulls(len(groups), pa.large_string())])
     return *names, found.cast(pa.string()), np.append(occurrences, none), np.append(documents, none)
 
 

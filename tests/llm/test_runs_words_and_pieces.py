@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -188,3 +189,14 @@ def test_documents_survive_the_round_trip(odd_docs, no_docs):
     assert sorted(map(str, rows)) == sorted(map(str, subwords.encode_documents(odd_docs, MODEL, decode=True).collect()))
     assert all(r.ids[-1] == 2 for r in rows)
     assert subwords.decode_documents(subwords.encode_documents(no_docs, MODEL), MODEL).count() == 0
+
+
+def test_counted_words_take_a_bounded_multiple_of_their_text():
+    # made-up words, 400,000 in one text
+    text = b" ".join(b"word%s" % bytes([97 + i % 26, 97 + i // 26 % 26]) for i in range(400_000))
+    tracemalloc.start()
+    try:
+        source_divergence.count_slice(["en"], ["web"], [text])
+        assert tracemalloc.get_traced_memory()[1] < 15 * len(text)
+    finally:
+        tracemalloc.stop()

@@ -1,12 +1,17 @@
-"""Gradient-boosted trees for small tables of numeric features."""
+"""Gradient-boosted trees for tables of numeric features, small ones in memory or large ones on Spark."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
 ROUNDS, DEPTH, RATE, BINS, RIDGE = 60, 3, 0.3, 16, 1.0
+#: Cuts per feature of a distributed fit; whole numbers up to this many values are told apart exactly.
+TABLE_BINS = 256
 
 
 @dataclass
@@ -36,6 +41,27 @@ class Booster:
         return 1 / (1 + np.exp(-raw))
 
 
+def fit_table(rows: DataFrame) -> Booster:
+    """Trees learnt from all of ``rows`` (label 0 or 1, features array<double>, n: how often the row counts).
+
+    The rows stay distributed; only sums per tree node come together.
+    """
+    table = rows.select("label", array_to_vector("features").alias("features"), rows["n"].cast("double").alias("n"))
+    model = GBTClassifier(weightCol="n", maxIter=ROUNDS, maxDepth=DEPTH, stepSize=RATE, maxBins=TABLE_BINS, seed=1).fit(table)
+    # the classifier's probability is the logistic function of twice the trees' sum
+    return Booster(0.0, [_plain(t._java_obj.rootNode(), 2 * w) for t, w in zip(model.trees, model.treeWeights)])
+
+
+def _plain(node, weight: float):
+    """A fitted tree node in the form of ``Booster.trees``, its leaves times ``weight``."""
+    if not node.subtreeDepth():
+        return weight * node.prediction()
+    split = node.split()
+    # Spark sends values up to the threshold to the left, trees here those below the cut
+    cut = float(np.nextafter(split.threshold(), np.inf))
+    return split.featureIndex(), cut, _plain(node.leftChild(), weight), _plain(node.rightChild(), weight)
+
+
 def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, cuts: list[np.ndarray], depth: int):
     total, weight = slope.sum(), curve.sum()
     best = (1e-6, None)

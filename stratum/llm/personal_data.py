@@ -17,15 +17,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.boosting import Booster
-from stratum.llm.common import read_table, sampled, text_slices
+from stratum.llm.boosting import Booster, fit_table
+from stratum.llm.common import read_table, text_slices
+from stratum.session import IterationStore
 
 KINDS = ("email", "ip", "card", "phone")
-#: About how many documents, and at most how many candidates, the trees learn from, and the precision they must reach.
-SAMPLE, CANDIDATES, PRECISION = 4_000, 40_000, 0.99
+#: The precision that selected spans must reach on examples set aside.
+PRECISION = 0.99
 
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Where digits are; all number patterns are tried there only.
@@ -189,6 +191,11 @@ def examples(text: str) -> list[tuple[int, list[float]]]:
     ]
 
 
+def rounded(chance: np.ndarray) -> np.ndarray:
+    """Probabilities as thresholds compare them."""
+    return np.round(chance, 4)
+
+
 @dataclass(frozen=True)
 class SpanModel:
     """Boosted trees and the least probability of a selected span of each kind."""
@@ -206,41 +213,63 @@ class SpanModel:
         chosen: list[tuple[int, int, int]] = []
         for i in np.argsort(-chance, kind="stable"):
             kind, start, end = proposed[i]
-            if chance[i] >= self.thresholds[kind] and not taken.meets(start, end):
+            if rounded(chance[i]) >= self.thresholds[kind] and not taken.meets(start, end):
                 taken.add(start, end)
                 chosen.append(proposed[i])
         return chosen
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SpanModel | None:
-    """Learn the format and context of spans from a bounded sample of the documents."""
+def training_examples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(row, check, n): the examples of all texts, equal ones counted; ``row`` is the label and the features.
+
+    Copies of one text count once.  The examples of a quarter of the texts are marked ``check``.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            for body in batch.column("body").to_pylist():
-                if found := examples(body):
-                    rows = [[float(y), *x] for y, x in found]
-                    yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
-
-    known = docs.where(F.col(text).rlike("[0-9@]"))
-    # copies of one text count once
-    sample = known.where(sampled(known, SAMPLE, text)).select(F.col(text).alias("body")).distinct()
-    found = sample.mapInArrow(collect, "row array<double>")
-    rows = found.orderBy(F.xxhash64("row"), "row").limit(CANDIDATES).toPandas()["row"]
-    if rows.empty:
-        return None
-    table = np.stack(sorted(map(tuple, rows)))
-    y, x = table[:, 0], table[:, 1:]
-    check = np.arange(len(y)) % 4 == 0
-    trees = Booster().fit(x[~check], y[~check])
-    chance, thresholds = trees.predict(x[check]), []
+            found = [[[float(y), *x] for y, x in examples(body)] for body in batch.column("body").to_pylist()]
+            rows = pa.array(found, pa.list_(pa.list_(pa.float64())))
+            filled = pc.greater(pc.list_value_length(rows), 0)
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), rows], ["digest", "rows"]).filter(filled)
+
+    known = docs.where(F.col(text).rlike("[0-9@]")).select(F.md5(text).alias("digest"), F.col(text).alias("body"))
+    found = known.mapInArrow(collect, "digest string, rows array<array<double>>").dropDuplicates(["digest"])
+    check = F.pmod(F.xxhash64("digest"), F.lit(4)) == 0
+    return found.select(F.explode("rows").alias("row"), check.alias("check")).groupBy("row", "check").agg(F.count(F.lit(1)).alias("n"))
+
+
+def precise_thresholds(trees: Booster, rows: DataFrame) -> tuple[float, ...]:
+    """Per kind, the least rounded probability from which on ``PRECISION`` of the examples in ``rows`` are spans."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                table = np.array(batch.column("row").to_pylist())
+                columns = [pa.array(c) for c in (table[:, 1].astype(int), rounded(trees.predict(table[:, 1:])), table[:, 0])]
+                yield pa.RecordBatch.from_arrays([*columns, batch.column("n")], ["kind", "chance", "label", "n"])
+
+    scored = rows.select("row", "n").mapInArrow(score, "kind long, chance double, label double, n long")
+    # one row per kind and rounded probability, whatever the number of examples
+    steps = scored.groupBy("kind", "chance").agg(F.sum(F.col("label") * F.col("n")).alias("spans"), F.sum("n").alias("n")).toPandas()
+    thresholds = []
     for kind in range(len(KINDS)):
-        own = x[check][:, 0] == kind
-        p, truth = chance[own], y[check][own]
-        order = np.argsort(-p)
-        precise = np.flatnonzero(np.cumsum(truth[order]) / np.arange(1, len(p) + 1) >= PRECISION)
-        thresholds.append(float(max(0.5, p[order][precise[-1]])) if len(precise) else 2.0)
-    return SpanModel(trees, tuple(thresholds))
+        own = steps[steps["kind"] == kind].sort_values("chance", ascending=False)
+        precise = own["chance"][own["spans"].cumsum() / own["n"].cumsum() >= PRECISION]
+        thresholds.append(float(max(0.5, precise.min())) if len(precise) else 2.0)
+    return tuple(thresholds)
+
+
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SpanModel | None:
+    """Learn the format and context of spans from all documents; None if they have no examples."""
+    store = IterationStore(docs.sparkSession, "span-examples")
+    rows = store.pin(training_examples(docs, text))
+    learnt = rows.where(~F.col("check"))
+    model = None
+    if not learnt.isEmpty():
+        trees = fit_table(learnt.select(F.col("row")[0].alias("label"), F.expr("slice(row, 2, size(row) - 1)").alias("features"), "n"))
+        model = SpanModel(trees, precise_thresholds(trees, rows.where("check")))
+    store.drop()
+    return model
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

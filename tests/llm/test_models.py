@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from stratum.llm import language, personal_data, quality_model, toxicity
-from stratum.llm.boosting import Booster
+from stratum.llm.boosting import Booster, fit_table
 from stratum.llm.common import is_held_out
 
 SYLLABLES = {"aa": ("ka", "ki", "mo", "lu"), "bb": ("sch", "ein", "ung", "ver")}
@@ -149,6 +149,20 @@ def test_boosted_trees_learn_an_interaction():
     assert ((trees.predict(x[2000:]) > 0.5) == y[2000:]).mean() > 0.95
 
 
+def test_trees_of_a_distributed_table_count_weights(spark):
+    rows = [(float((a > 4) ^ (b > 2)), [float(a), float(b)], 1 + a) for a in range(10) for b in range(6)]
+    rows.append((1.0, [0.0, 0.0], 1_000))
+    trees = fit_table(spark.createDataFrame(rows, "label double, features array<double>, n long"))
+    assert [p > 0.5 for p in trees.predict(np.array([[9.0, 0.0], [9.0, 5.0], [0.0, 5.0], [0.0, 0.0]]))] == [True, False, True, True]
+
+
+def test_every_text_gives_examples(spark):
+    """More texts than memory for examples once allowed: 45,000 made-up addresses, one text twice."""
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "concat('ka u', id, '@mail.example.com') AS text")
+    examples = personal_data.training_examples(docs.unionByName(docs.limit(1)))
+    assert examples.agg({"n": "sum"}).first()[0] == 3 * 45_000
+
+
 def test_spelt_out_addresses_are_learnt(spark):
     """The corpus has plain addresses only; rewritten ones are found as well."""
     r = random.Random(6)

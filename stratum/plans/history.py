@@ -16,6 +16,8 @@ from stratum.sources.snapshot import snapshot_job
 from stratum.sources.versions import VersionStore
 
 RANKS = "rank_history"
+#: Rows of title dumps that one task compares, about.
+TASK_ROWS = 250_000
 
 
 def _months(history: DataFrame) -> DataFrame:
@@ -93,8 +95,12 @@ def title_dump_gate(title_basics_history: DataFrame, max_loss: float = 0.001) ->
     cells = null_sentinels(title_basics_history.select("tconst", "startYear", "snapshot"), columns=["tconst", "startYear"])
     dated = F.coalesce(F.col("startYear").rlike(r"^\s*[0-9]{4}\s*\z"), F.lit(False))
     months = _months(title_basics_history)
+    # all rows of a title meet once, for both groupings below; grouping as they are read would only fill
+    # memory, as hardly any title comes twice in a dump
+    parts = 1 + title_basics_history.count() // TASK_ROWS
+    rows = cells.select("snapshot", "tconst", dated.alias("dated")).where(F.col("tconst").isNotNull()).repartition(parts, "tconst")
     titles = (
-        cells.where(F.col("tconst").isNotNull()).groupBy("snapshot", "tconst").agg(F.max(dated).alias("dated"))
+        rows.groupBy("snapshot", "tconst").agg(F.max("dated").alias("dated"))
         .join(F.broadcast(months), "snapshot")
     )
     # a title counts for its own dump and is what the next dump is compared with

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -98,3 +99,12 @@ def test_namesakes_on_one_title(spark):
     )
     credits = spark.createDataFrame([("a", "t1"), ("b", "t1"), ("b", "t1"), ("a", "t2"), ("b", "t2"), ("c", "t3"), ("d", "t1")], "nconst string, tconst string")
     assert set(rows_of(names.duplicate_people_candidates(people, credits))) == {("a", "b", 2)}
+
+
+def test_the_gate_deals_out_titles_once(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 1)
+    dumps = spark.createDataFrame([("t1", "2010", "2024-01"), ("t1", None, "2024-02")], "tconst string, startYear string, snapshot string")
+    gate = history.title_dump_gate(dumps)
+    plan = gate._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*tconst", plan)) == 1
+    assert [(r.snapshot, r.lost_years, r.accepted) for r in gate.orderBy("snapshot").collect()] == [("2024-01", None, True), ("2024-02", 1, False)]

@@ -126,8 +126,14 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], separator: st
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """One dump file, with its rows spread over tasks even if it is compressed.
 
-    A gzip file can only be read from start to end, by one task.  Its rows are dealt out right
-    after decompression, so encoding and writing them is shared.
+    A gzip file can only be read from start to end, by one task.  That task only finds the lines and deals
+    them out; taking them apart, encoding and writing is shared.
     """
-    rows = read_delimited(spark, path)
-    return rows.repartition(spark.sparkContext.defaultParallelism) if path.endswith(".gz") else rows
+    dump = read_delimited(spark, path)
+    if not path.endswith(".gz") or not dump.columns:
+        return dump
+    # as in plain files, lines of nothing but white space are no rows, and the first other line is the header
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]")).withColumn("line", F.monotonically_increasing_id())
+    dealt = lines.where(F.col("line") > 0).repartition(spark.sparkContext.defaultParallelism, "line")
+    columns = ", ".join(f"`{c.replace('`', '``')}` string" for c in dump.columns)
+    return dealt.select(F.from_csv("value", columns, {"sep": "\t", "quote": ""}).alias("row")).select("row.*")

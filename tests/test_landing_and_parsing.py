@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratum.functions.cleaning import parse_int
-from stratum.sources.landing import discover_landing_tables
+from stratum.sources.landing import discover_landing_tables, read_dump
+from tests.conftest import rows_of
 
 # made-up object paths covering markers, nested files, collisions and non-dump files
 PATHS = [
@@ -69,3 +72,19 @@ def test_year_parsing_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.y for r in df.select(parse_int(F.col("t")).alias("y")).collect()]
     assert got == [_python_year(t) for t in texts]
+
+
+def test_compressed_dumps_read_like_plain_ones(spark, scratch_dir):
+    # made-up lines: blank ones, odd quotes, missing and surplus cells, the header once more
+    lines = ["", "a\tb.c\td`e", 'x\\"y\t"q\t\\N', "\t\t", " \t1\t ", "short", "1\t2\t3\t4", "a\tb.c\td`e", "\tlast\té", ""]
+    text = "\n".join(lines).encode()
+    for name, opened in (("plain.tsv", open), ("packed.tsv.gz", gzip.open)):
+        with opened(os.path.join(scratch_dir, name), "wb") as file:
+            file.write(text)
+    plain, packed = (read_dump(spark, os.path.join(scratch_dir, name)) for name in ("plain.tsv", "packed.tsv.gz"))
+    assert packed.columns == plain.columns == ["a", "b.c", "d`e"]
+    assert rows_of(packed) == rows_of(plain)
+    assert packed.count() == 6
+    # the one task that unpacks the file leaves the cells to the others
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Scan text" in plan and "Scan csv" not in plan

@@ -2,37 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from stratum.operators.graph import link_components as connected_components
 
-from stratum.session import IterationStore
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); ``root`` is the smallest id reachable.
-
-    Each round moves every link to the lowest known neighbours of its ends, which turns chains
-    into stars and roughly halves their length, until nothing changes.  The lowest neighbours
-    are written out before the join on them, so Spark can split the rows of a popular root.
-    """
-    spark = links.sparkSession
-    stars, lows = IterationStore(spark, "links"), IterationStore(spark, "lowest")
-    edges = stars.pin(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    state = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-        lowest = lows.pin(edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low")))
-        raised = edges.join(lowest, "b", "left").select("a", F.coalesce("low", "b").alias("b"))
-        best = raised.groupBy("a").agg(F.min("b").alias("low"))
-        moved = raised.join(best, "a").select(
-            F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
-        )
-        edges = stars.pin(moved.select("e.a", "e.b").where("a <> b").distinct())
-    lows.drop()
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+__all__ = ["connected_components"]

@@ -26,6 +26,16 @@ def test_components_and_distances_on_a_chain(spark):
     assert graph.bipartite_distances(m, "zz").count() == 0
 
 
+def test_components_only_connect_the_smallest_nodes_of_groups(spark, monkeypatch):
+    # made-up graph: five people share each of six titles, and "b0" links the first three titles
+    rows = [(f"{p}{t}", f"t{t}") for t in range(6) for p in "cdefg"] + [("b0", f"t{t}") for t in range(3)]
+    links, connect = [], graph.link_components
+    monkeypatch.setattr(graph, "link_components", lambda e: links.append(e.count()) or connect(e))
+    comp = {r.n: r.component for r in graph.connected_components(_members(spark, [*rows, ("a9", "t0"), ("a9", "t8")])).collect()}
+    assert comp == {n: "a9" if g in ("t0", "t1", "t2", "t8") else f"c{g[1]}" for n, g in [*rows, ("a9", "t8")]}
+    assert links == [2]
+
+
 def test_core_numbers_triangle_with_tail(spark):
     pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "a string, b string")
     edges = graph.both_directions(pairs)

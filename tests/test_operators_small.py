@@ -36,6 +36,16 @@ def test_components_only_connect_the_smallest_nodes_of_groups(spark, monkeypatch
     assert links == [2]
 
 
+def test_distances_leave_out_what_was_reached(spark, monkeypatch):
+    # made-up graph: 20 people on the first title of a chain of five
+    rows = [(f"p{i}", "t0") for i in range(20)] + [(f"p{i}", f"t{t}") for t in range(1, 5) for i in (20 + t, 19 + t if t > 1 else 0)]
+    read, pin = [], IterationStore.pin
+    monkeypatch.setattr(IterationStore, "pin", lambda s, df, **k: read.append((df.columns, df.count())) or pin(s, df, **k))
+    dist = {r.n: r.distance for r in graph.bipartite_distances(_members(spark, rows), "p1").collect()}
+    assert dist == {"p1": 0, **{f"p{i}": 1 for i in range(20) if i != 1}, "p21": 2, "p22": 3, "p23": 4, "p24": 5}
+    assert [n for columns, n in read if "g" in columns] == [28, 28, 8, 6, 4, 2, 0]
+
+
 def test_core_numbers_triangle_with_tail(spark):
     pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d")], "a string, b string")
     edges = graph.both_directions(pairs)

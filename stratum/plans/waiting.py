@@ -29,11 +29,14 @@ def set_aside_credits(spark: SparkSession, root: str, principals: DataFrame, tit
 
     Credits without a title id wait for nothing and stay with the others.
     """
-    marked = mark_known_titles(processed_credits(principals), processed_titles(title_basics))
+    # both tables are parts of the marked credits, so these are joined with the titles only once
+    store = IterationStore(spark, "set-aside")
+    marked = store.pin(mark_known_titles(processed_credits(principals), processed_titles(title_basics)))
     waits = ~F.col("known") & F.col("title_id").isNotNull()
     with VersionStore(spark, layer_path(root, "processed", "")).publish() as publication:
         publication.write(CREDITS, marked.where(~waits).drop("known"))
         publication.write(WAITING, marked.where(waits).drop("known"))
+    store.drop()
 
 
 def release_orphan_credits(spark: SparkSession, root: str, title_basics: DataFrame) -> DataFrame:
